@@ -13,9 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crawlscope.config import table_path
 from crawlscope.plans import log_reports as R
+from crawlscope.plans import metric_reports as M
+from crawlscope.plans import post_reports as P
 from crawlscope.sources.crawl_log import ingest_logs, read_crawl_log
 from crawlscope.sources.crawl_log import rejected_lines as _rejected
 from crawlscope.sources.crawl_log import scan_log_text as _scan_text
+from crawlscope.sources.metric_feed import read_metric_feed
+from crawlscope.sources.posts import read_posts
 from crawlscope.sources.watchlist import read_watchlist
 
 
@@ -182,3 +186,78 @@ def watched_repo_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unwatched_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.unwatched_repos(crawl_logs(spark, data_dir), watchlist(spark, data_dir))
+
+
+# --- posts ------------------------------------------------------------------------
+
+def posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed posts of a data folder."""
+    return read_posts(spark, table_path(data_dir, "posts"))
+
+
+def kept(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posts the skew monitor counts."""
+    return P.kept_posts(posts(spark, data_dir))
+
+
+def track_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.track_hashtags(posts(spark, data_dir))
+
+
+def drop_reposts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.drop_reposts(posts(spark, data_dir))
+
+
+def kept_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kept(spark, data_dir)
+
+
+def hashtag_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.hashtag_hits(kept(spark, data_dir))
+
+
+def top_posting_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.top_posting_users(kept(spark, data_dir))
+
+
+def user_second_moment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.user_second_moment(kept(spark, data_dir))
+
+
+def duplicate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.duplicate_posts(posts(spark, data_dir))
+
+
+def sample_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.sample_users(kept(spark, data_dir))
+
+
+def surprise_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.surprise_number(kept(spark, data_dir))
+
+
+def stream_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.stream_counters(kept(spark, data_dir))
+
+
+def surprise_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.surprise_series(kept(spark, data_dir))
+
+
+# --- monitor channel -----------------------------------------------------------------
+
+def metric_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded points of the landed channel messages."""
+    return M.decode_metrics(read_metric_feed(spark, table_path(data_dir, "metric_feed")))
+
+
+def decode_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metric_points(spark, data_dir)
+
+
+def metrics_json_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.metrics_json_feed(metric_points(spark, data_dir))
+
+
+def latest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.latest_metrics(metric_points(spark, data_dir))
