@@ -257,3 +257,13 @@ WHERE NOT EXISTS (
 )
 GROUP BY 1"""
 )
+
+LOAD_WATCHLIST_TYPED_SQL = """
+SELECT id, url, owner_id, name, language,
+       CASE WHEN regexp_matches(created_at, '^\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}$')
+            THEN try_strptime(created_at, '%Y-%m-%d %H:%M:%S') END AS created_at,
+       forked_from,
+       CASE deleted WHEN '1' THEN true WHEN '0' THEN false END AS deleted,
+       updated_at
+FROM repo_watchlist
+"""
