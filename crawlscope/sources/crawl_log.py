@@ -24,14 +24,28 @@ from crawlscope.functions.logtext import (
     STAGE_MARK,
     STAGE_SEP,
     TIMESTAMP_WIDTH,
-    occurrences,
 )
 from crawlscope.schemas import CRAWL_LOG, LOG_COLUMNS
 
 
-def read_crawl_log(spark: SparkSession, path: str) -> DataFrame:
-    """Landed log lines stored as Parquet (value, file_name, line_no)."""
-    return spark.read.schema(CRAWL_LOG).parquet(path)
+def read_crawl_log(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
+    """Landed log lines stored as Parquet (value, file_name, line_no).
+
+    With ``spread``, a scan that yields fewer splits than the session's
+    cores (a few large files, each one row group) is hash-distributed on
+    (file_name, line_no) so parsing uses every core.  A large table already
+    has many more splits than cores and is read as is.
+    """
+    lines = spark.read.schema(CRAWL_LOG).parquet(path)
+    return spread_scan(lines, ["file_name", "line_no"]) if spread else lines
+
+
+def spread_scan(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Distribute a narrow scan over all cores when it has too few splits."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
 
 
 def scan_log_text(lines: DataFrame) -> DataFrame:
@@ -52,48 +66,62 @@ def read_log_files(spark: SparkSession, path: str, line_sep: str = "\n") -> Data
     )
 
 
-def _parts(value: Column) -> dict[str, Column]:
-    head = F.substring_index(value, STAGE_MARK, 1)
-    rest = F.split_part(head, F.lit(FIELD_SEP), F.lit(3))
-    return {
-        "n_mark": occurrences(value, STAGE_MARK),
-        "n_field": occurrences(head, FIELD_SEP),
-        "n_stage": occurrences(rest, STAGE_SEP),
-        "logging_level": F.split_part(head, F.lit(FIELD_SEP), F.lit(1)),
-        "timestamp": F.split_part(head, F.lit(FIELD_SEP), F.lit(2)),
-        "downloader_id": F.split_part(rest, F.lit(STAGE_SEP), F.lit(1)),
-        "retrieval_stage": F.split_part(rest, F.lit(STAGE_SEP), F.lit(2)),
-        "operation_part": value.substr(F.instr(value, STAGE_MARK) + len(STAGE_MARK), F.length(value) + 1),
-    }
+def _find(token: str, text: Column, after: Column) -> Column:
+    """1-based position of ``token`` in ``text`` at or after ``after`` (0 if absent)."""
+    return F.call_function("locate", F.lit(token), text, after)
+
 
+def parse_log_lines(lines: DataFrame, strict: bool = False, value_col: str = "value") -> DataFrame:
+    """Add the five log columns and ``reject_reason`` (null when the line is kept).
 
-def _reason(value: Column, p: dict[str, Column], strict: bool) -> Column:
+    Separators are located with ``instr``/``locate`` on the UTF-8 text (no
+    regular expressions, no conversion to JVM strings), searching on from
+    the end of the previous match exactly like a left-to-right split.  The
+    positions are lateral column aliases of one projection, which the
+    analyzer turns into a chain where each is computed once per row.
+    """
+    cols = lines.columns
+    value = F.col(value_col)
+    c = F.col
+    mark, field, stage = len(STAGE_MARK), len(FIELD_SEP), len(STAGE_SEP)
+    steps = [
+        F.instr(value, STAGE_MARK).alias("_m1"),
+        F.when(c("_m1") > 0, _find(STAGE_MARK, value, c("_m1") + mark)).alias("_m2"),
+        value.substr(F.lit(1), c("_m1") - 1).alias("_head"),
+        value.substr(c("_m1") + mark, F.length(value) + 1).alias("_op"),
+        F.instr(c("_head"), FIELD_SEP).alias("_c1"),
+        _find(FIELD_SEP, c("_head"), c("_c1") + field).alias("_c2"),
+        _find(FIELD_SEP, c("_head"), c("_c2") + field).alias("_c3"),
+        c("_head").substr(F.lit(1), c("_c1") - 1).alias("_level"),
+        c("_head").substr(c("_c1") + field, c("_c2") - c("_c1") - field).alias("_ts"),
+        c("_head").substr(c("_c2") + field, F.length(c("_head")) + 1).alias("_rest"),
+        F.instr(c("_rest"), STAGE_SEP).alias("_d1"),
+        _find(STAGE_SEP, c("_rest"), c("_d1") + stage).alias("_d2"),
+        c("_rest").substr(F.lit(1), c("_d1") - 1).alias("_downloader"),
+        c("_rest").substr(c("_d1") + stage, F.length(c("_rest")) + 1).alias("_stage"),
+    ]
     reason = (
         F.when(value.isNull(), "null line")
-        .when(p["n_mark"] == 0, "missing '.rb: ' marker")
-        .when(p["n_mark"] > 1, "repeated '.rb: ' marker")
-        .when(p["n_field"] != 2, "wrong ', ' field count")
-        .when(p["n_stage"] != 1, "missing or repeated ' -- ' separator")
-        .when(~p["logging_level"].isin(LOG_LEVELS), "unknown level")
+        .when(c("_m1") == 0, "missing '.rb: ' marker")
+        .when(c("_m2") > 0, "repeated '.rb: ' marker")
+        .when((c("_c1") == 0) | (c("_c2") == 0) | (c("_c3") > 0), "wrong ', ' field count")
+        .when((c("_d1") == 0) | (c("_d2") > 0), "missing or repeated ' -- ' separator")
+        .when(~c("_level").isin(LOG_LEVELS), "unknown level")
     )
     if strict:
         reason = (
-            reason.when(~p["retrieval_stage"].isin(LOG_STAGES), "unknown stage")
-            .when(F.length(F.rtrim(p["timestamp"], F.lit(" "))) > TIMESTAMP_WIDTH, "timestamp too long")
-            .when(F.length(F.rtrim(p["downloader_id"], F.lit(" "))) > DOWNLOADER_WIDTH, "downloader id too long")
+            reason.when(~c("_stage").isin(LOG_STAGES), "unknown stage")
+            .when(F.length(F.rtrim(c("_ts"), F.lit(" "))) > TIMESTAMP_WIDTH, "timestamp too long")
+            .when(F.length(F.rtrim(c("_downloader"), F.lit(" "))) > DOWNLOADER_WIDTH, "downloader id too long")
         )
-    return reason
-
-
-def parse_log_lines(lines: DataFrame, strict: bool = False, value_col: str = "value") -> DataFrame:
-    """Add the five log columns and ``reject_reason`` (null when the line is kept)."""
-    value = F.col(value_col)
-    p = _parts(value)
-    return lines.select(
-        "*",
-        *[p[c].alias(c) for c in LOG_COLUMNS],
-        _reason(value, p, strict).alias("reject_reason"),
+    record = F.struct(
+        c("_level").alias("logging_level"), c("_ts").alias("timestamp"), c("_downloader").alias("downloader_id"),
+        c("_stage").alias("retrieval_stage"), c("_op").alias("operation_part"), reason.alias("reject_reason"),
     )
+    parsed = lines.select(*cols, *steps, record.alias("_record"))
+    # A generator ends the chain: filters on the parsed fields stay above it
+    # instead of being inlined (and re-evaluated) down to the scan.
+    return parsed.select(*cols, F.inline(F.array("_record")))
 
 
 def ingest_logs(lines: DataFrame, strict: bool = False) -> DataFrame:
