@@ -123,7 +123,8 @@ def candidates(text: Column, profile: PatternProfile) -> Column:
     if not parts:
         return F.array().cast("array<string>")
     merged = parts[0] if len(parts) == 1 else F.concat(*parts)
-    return F.array_distinct(merged)
+    # A null text has no substrings, not even the empty one.
+    return F.when(text.isNotNull(), F.array_distinct(merged))
 
 
 def containment_join(
