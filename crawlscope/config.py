@@ -57,3 +57,17 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
 def table_path(data_dir: str, table: str) -> str:
     """Path of one landed Parquet table inside a data folder."""
     return f"{data_dir.rstrip('/')}/{table}.parquet"
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Used where one result feeds several branches whose agreement matters
+    (for example buckets numbered by ``spark_partition_id``): every branch
+    then reads the same stored rows instead of recomputing them, and the
+    lineage is cut so a lost executor recomputes nothing upstream.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    return df.checkpoint(eager=True)

@@ -16,8 +16,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crawlscope.config import materialize
 from crawlscope.functions.posts import TRACKED_TAGS, author_id, has_tag, is_repost, sample_hash
 from crawlscope.operators.ranking import top_k
+from crawlscope.operators.sample_path import eviction_positions
 from crawlscope.operators.sampling import DEFAULT_SEED, bottom_k, key_counts
 from crawlscope.operators.sequence import FIRST_COPY, with_positions
 
@@ -122,15 +124,26 @@ def stream_counters(kept: DataFrame, k: int = DEFAULT_CAPACITY) -> DataFrame:
     )
 
 
-def surprise_series(kept: DataFrame, k: int = DEFAULT_CAPACITY) -> DataFrame:
+def surprise_series(
+    kept: DataFrame,
+    k: int = DEFAULT_CAPACITY,
+    seed: int = DEFAULT_SEED,
+    broadcast_limit: int = 1_000_000,
+) -> DataFrame:
     """The surprise number after every kept post, in arrival order.
 
     Position ``i`` and distinct authors ``D_i`` come from range-bucketed
-    prefix sums (no single-partition window).  An author's first post is
-    found with a per-author minimum (a combinable aggregate, so a very
-    active author does not overload one task).  While ``D_i <= k`` the value
-    is ``i * (2i - D_i) / D_i``; beyond the capacity the sample evicts
-    authors and this batch form leaves ``surprise_number`` null.
+    prefix sums (no single-partition window); an author's first post is
+    found with a per-author minimum, a combinable aggregate, so a very
+    active author does not overload one task.
+
+    ``W_i`` follows the bottom-k sample exactly: each author is sampled from
+    their first post until evicted (see ``eviction_positions``), adding 1 on
+    entry, 2 for each later post while sampled, and removing ``2c - 1`` on
+    eviction.  While ``D_i <= k`` this gives ``i * (2i - D_i) / D_i``, and the
+    last point equals ``surprise_number``.  Only authors that ever enter the
+    sample -- about ``k * (1 + ln(D / k))`` of them -- are joined back to the
+    posts, broadcast when their count is under ``broadcast_limit``.
     """
     firsts = kept.groupBy("user_id").agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("_f")).select(
         "user_id", F.col("_f.received_at").alias("received_at"), F.col("_f.post_id").alias("post_id"),
@@ -140,14 +153,44 @@ def surprise_series(kept: DataFrame, k: int = DEFAULT_CAPACITY) -> DataFrame:
         firsts, ["user_id", "received_at", "post_id"], "left"
     )
     new_author = F.when(F.col("_is_first") & F.col(FIRST_COPY), 1).otherwise(0)
-    seq = with_positions(flagged, ARRIVAL_ORDER, running={"_d": new_author}, position="stream_count")
-    i = F.col("stream_count").cast("double")
-    d = F.col("_d")
-    return seq.select(
-        F.col("stream_count").cast("long").alias("stream_count"),
+    # Positions feed three branches below; store them once.
+    seq = materialize(
+        with_positions(flagged, ARRIVAL_ORDER, running={"_d": new_author}, position="_i", keep_values=True)
+        .select("_i", "user_id", "_d", "_d_value")
+    )
+
+    entries = seq.filter(F.col("_d_value") == 1).select(
+        F.col("user_id").alias("key_id"), sample_hash("user_id", seed).alias("sort_key"), F.col("_i").alias("f")
+    )
+    entrants = eviction_positions(entries, k).filter(F.col("evict").isNull() | (F.col("evict") > F.col("f")))
+    if entrants.count() <= broadcast_limit:
+        entrants = F.broadcast(entrants)
+    joined = seq.join(entrants, F.col("user_id") == F.col("key_id"), "left")
+    sampled = F.col("f").isNotNull() & (F.col("evict").isNull() | (F.col("_i") < F.col("evict")))
+    delta = F.when(sampled & (F.col("_i") == F.col("f")), 1).when(sampled, 2).otherwise(0)
+    events = joined.select(
+        F.col("_i").alias("_pos"), F.lit(1).alias("_event"), "user_id", "_d", delta.alias("_delta")
+    )
+    leaving = (
+        joined.filter(sampled & F.col("evict").isNotNull())
+        .groupBy("key_id", "evict")
+        .agg(F.count(F.lit(1)).alias("_c"))
+        .select(
+            F.col("evict").alias("_pos"), F.lit(0).alias("_event"), F.lit(None).cast("string").alias("user_id"),
+            F.lit(None).cast("long").alias("_d"), (1 - 2 * F.col("_c")).alias("_delta"),
+        )
+    )
+    # Evictions sort before the arrival that causes them at the same position.
+    path = with_positions(
+        events.unionByName(leaving), ["_pos", "_event"], running={"_w": F.col("_delta")}, position="_o"
+    ).filter(F.col("_event") == 1)
+    i = F.col("_pos").cast("double")
+    m = F.least(F.col("_d"), F.lit(k))
+    return path.select(
+        F.col("_pos").cast("long").alias("stream_count"),
         "user_id",
-        F.least(d, F.lit(k)).cast("long").alias("num_unique_users"),
-        F.when(d <= k, i * (2 * i - d) / d).alias("surprise_number"),
+        m.cast("long").alias("num_unique_users"),
+        (i * F.col("_w") / m).alias("surprise_number"),
     )
 
 

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import random
 
 import pytest
 from conftest import data_dir
+from pyspark.sql import functions as F
 
 from crawlscope.plans import jobs
 from crawlscope.plans import post_reports as P
@@ -121,3 +124,38 @@ def test_empty_input(spark):
     assert P.stream_counters(kept).first().asDict() == {"stream_count": 0, "num_unique_users": 0}
     assert P.user_second_moment(kept).first().asDict() == {"second_moment": 0, "stream_count": 0, "distinct_users": 0}
     assert {r["tag"]: r["posts"] for r in P.hashtag_hits(kept).collect()} == {"#coronavirus": 0, "#covid19": 0}
+
+
+def _brute_series(order, k, seed=42):
+    """Bottom-k sample by md5('<seed>:<user>') after every post, recomputed from scratch."""
+    def key(u):
+        return (hashlib.md5(f"{seed}:{u}".encode()).hexdigest(), u)
+
+    counts, out = {}, []
+    for i, u in enumerate(order, start=1):
+        counts[u] = counts.get(u, 0) + 1
+        sample = sorted(counts, key=key)[:k]
+        w = sum(2 * counts[v] - 1 for v in sample)
+        out.append((i, len(sample), i * w / len(sample)))
+    return out
+
+
+@pytest.mark.parametrize("k", [1, 3, 8])
+def test_series_above_capacity_matches_brute_force(spark, k):
+    rng = random.Random(k)
+    users = [f"u{min(int(rng.paretovariate(1.2)), 25)}" for _ in range(120)]
+    posts = _posts(spark, [(i, i // 3, "#covid19", u) for i, u in enumerate(users)])
+    got = P.surprise_series(P.kept_posts(posts), k=k).orderBy("stream_count").collect()
+    order = [u for _, u in sorted(((i // 3, i), u) for i, u in enumerate(users))]
+    want = _brute_series(order, k)
+    assert [(r["stream_count"], r["num_unique_users"]) for r in got] == [(w[0], w[1]) for w in want]
+    assert [r["surprise_number"] for r in got] == pytest.approx([w[2] for w in want])
+
+
+def test_series_ends_at_surprise_number(spark):
+    kept = jobs.kept(spark, data_dir("sf0.01"))
+    last = P.surprise_series(kept, k=32).orderBy(F.desc("stream_count")).first()
+    point = P.surprise_number(kept, k=32).first()
+    assert last["stream_count"] == point["stream_count"]
+    assert last["num_unique_users"] == point["num_unique_users"]
+    assert last["surprise_number"] == pytest.approx(point["surprise_number"])
