@@ -171,3 +171,44 @@ def matching_text_values(
     if profile.rows <= broadcast_row_limit:
         values = F.broadcast(values)
     return exploded.join(values, _CAND, "left_semi").select(text_col).distinct()
+
+
+def flag_containing(
+    texts: DataFrame,
+    text_col: str,
+    keep: list[str],
+    patterns: DataFrame,
+    pattern_col: str,
+    flag: str = "contains_pattern",
+    profile: PatternProfile | None = None,
+    broadcast_row_limit: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """One row per text row with ``keep`` columns and ``flag``: does it contain any pattern?
+
+    With a broadcastable pattern side each row's candidates are looked up
+    in the broadcast pattern set and OR-ed back together by a per-row
+    aggregate; the candidates of a row are generated in one task, so partial
+    aggregation leaves one small row per input row to shuffle.  Otherwise the
+    distinct matching texts are found with ``matching_text_values`` and
+    joined back on the text.
+    """
+    if profile is None:
+        profile = profile_patterns(patterns, pattern_col)
+    if profile.rows > broadcast_row_limit:
+        matched = matching_text_values(texts, text_col, patterns, pattern_col, profile, broadcast_row_limit)
+        marked = matched.withColumn(flag, F.lit(True))
+        return texts.join(marked, text_col, "left").select(*keep, F.coalesce(F.col(flag), F.lit(False)).alias(flag))
+    values = (
+        patterns.filter(F.col(pattern_col).isNotNull())
+        .select(F.col(pattern_col).alias(_CAND))
+        .distinct()
+        .withColumn("__hit", F.lit(True))
+    )
+    rows = texts.select(F.monotonically_increasing_id().alias("__row"), *keep, F.col(text_col).alias("__text"))
+    exploded = rows.select("__row", *keep, F.explode_outer(candidates(F.col("__text"), profile)).alias(_CAND))
+    looked_up = exploded.join(F.broadcast(values), _CAND, "left")
+    return (
+        looked_up.groupBy("__row", *keep)
+        .agg(F.max(F.coalesce(F.col("__hit"), F.lit(False))).alias(flag))
+        .drop("__row")
+    )

@@ -26,8 +26,7 @@ from crawlscope.functions.logtext import (
 )
 from crawlscope.operators.containment import (
     containment_join,
-    matching_text_values,
-    profile_patterns,
+    flag_containing,
 )
 from crawlscope.operators.ranking import count_by, ranked_counts, top_k
 from crawlscope.sources.crawl_log import ingest_logs, parse_log_lines
@@ -303,11 +302,9 @@ def watched_repo_activity(logs: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 def unwatched_repos(logs: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Repository keys of API rows whose message contains no watched URL."""
-    rows = api_repo_rows(logs).select("operation_part")
-    profile = profile_patterns(watchlist, "url")
-    matched = matching_text_values(rows, "operation_part", watchlist, "url", profile)
-    remaining = rows.join(matched, "operation_part", "left_anti")
-    return count_by(remaining, [repo_key("operation_part").alias("repo")])
+    rows = api_repo_rows(logs).select("operation_part", repo_key("operation_part").alias("repo"))
+    flagged = flag_containing(rows, "operation_part", ["repo"], watchlist, "url", flag="_watched")
+    return count_by(flagged.filter(~F.col("_watched")), ["repo"])
 
 
 def ingest(lines: DataFrame, strict: bool = False) -> DataFrame:
