@@ -74,24 +74,37 @@ POINT_DDL = f"surprise_number DOUBLE, num_unique_users BIGINT, stream_count BIGI
 
 
 def _previous(spark: SparkSession, points_path: str, batch_id: int) -> tuple[int | None, int]:
-    """Latest committed batch before ``batch_id`` and its event count."""
+    """The batch before ``batch_id`` and its event count.
+
+    Every batch writes a point, so the previous one is ``batch_id - 1`` and
+    is read by partition pruning; a scan for the latest earlier batch is only
+    the fallback (for instance after the query was started with a new
+    checkpoint on an existing state folder).
+    """
     points = read_batches(spark, points_path, POINT_DDL)
-    if points is None:
+    if points is None or batch_id == 0:
         return None, 0
-    row = points.filter(F.col(BATCH) < batch_id).orderBy(F.col(BATCH).desc()).select(BATCH, "stream_count").first()
+    row = points.filter(F.col(BATCH) == batch_id - 1).select(BATCH, "stream_count").first()
+    if row is None:
+        row = points.filter(F.col(BATCH) < batch_id).orderBy(F.col(BATCH).desc()).select(BATCH, "stream_count").first()
     return (None, 0) if row is None else (row[BATCH], row["stream_count"])
 
 
 def monitor_step(
     batch: DataFrame, batch_id: int, state_path: str, points_path: str, k: int, seed: int
 ) -> None:
-    """Merge one micro-batch of kept posts into the bottom-k sample and publish a point."""
+    """Merge one micro-batch of kept posts into the bottom-k sample and publish a point.
+
+    Writes are keyed by ``batch_id``: a replayed batch overwrites its own
+    state version and point.  A batch without kept posts carries the
+    previous state forward, so each batch finds its predecessor directly.
+    """
     spark = batch.sparkSession
     counts = batch.groupBy("user_id").agg(F.count(F.lit(1)).alias("c"))
-    added = counts.agg(F.coalesce(F.sum("c"), F.lit(0))).first()[0]
-    if not added:
-        return
+    added = int(counts.agg(F.coalesce(F.sum("c"), F.lit(0))).first()[0])
     prev_batch, prev_n = _previous(spark, points_path, batch_id)
+    if prev_batch is None and not added:
+        return
     cand = counts.select("user_id", sample_hash("user_id", seed).alias("h"), F.col("c").alias("count"))
     if prev_batch is not None:
         sample = read_batches(spark, state_path, SAMPLE_DDL).filter(F.col(BATCH) == prev_batch).drop(BATCH)
@@ -103,7 +116,7 @@ def monitor_step(
     else:
         merged = cand
     write_batch(merged.orderBy("h", "user_id").limit(k), state_path, batch_id)
-    total = prev_n + int(added)
+    total = prev_n + added
     stored = read_batches(spark, state_path, SAMPLE_DDL).filter(F.col(BATCH) == batch_id)
     point = stored.agg(
         F.count(F.lit(1)).alias("num_unique_users"), F.sum(2 * F.col("count") - 1).alias("_w")
