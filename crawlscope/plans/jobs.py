@@ -138,6 +138,10 @@ def failing_access_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.failing_access_key_counts(crawl_logs(spark, data_dir))
 
 
+def failing_access_key_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.failing_access_key_trend(crawl_logs(spark, data_dir))
+
+
 def client_repos_full_scan(spark: SparkSession, data_dir: str, downloader: str = "ghtorrent-22") -> DataFrame:
     return R.client_repos(crawl_logs(spark, data_dir), downloader)
 
@@ -184,6 +188,10 @@ def watched_repo_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.watched_repo_activity(crawl_logs(spark, data_dir), watchlist(spark, data_dir))
 
 
+def watchlist_hits_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.watchlist_hits_by_day(crawl_logs(spark, data_dir), watchlist(spark, data_dir))
+
+
 def unwatched_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.unwatched_repos(crawl_logs(spark, data_dir), watchlist(spark, data_dir))
 
@@ -216,6 +224,10 @@ def hashtag_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.hashtag_hits(kept(spark, data_dir))
 
 
+def posts_per_hour_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.posts_per_hour_by_tag(kept(spark, data_dir))
+
+
 def top_posting_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.top_posting_users(kept(spark, data_dir))
 

@@ -183,6 +183,18 @@ def top_failing_access_keys(logs: DataFrame, k: int = 10, match: str = "contains
     return top_k(failing_access_key_counts(logs, match), "access_key", k=k)
 
 
+def failing_access_key_trend(logs: DataFrame, match: str = "contains") -> DataFrame:
+    """Failed messages per (date text, access key) outside the geolocator stage.
+
+    Shows when a key starts failing; the date is the first ten characters of
+    the timestamp, unparsed, as in ``daily_downloader_counts``.
+    """
+    return count_by(
+        _failed_outside_geolocator(logs, match),
+        [log_date("timestamp").alias("date"), access_key("operation_part").alias("access_key")],
+    )
+
+
 # --- raw lines ------------------------------------------------------------------
 
 def duplicate_log_lines(lines: DataFrame) -> DataFrame:
@@ -300,6 +312,20 @@ def watched_repo_activity(logs: DataFrame, watchlist: DataFrame) -> DataFrame:
     )
 
 
+def watchlist_hits_by_day(logs: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Per (date text, distinct watched URL): API rows mentioning it and the failed ones."""
+    texts = api_rows(logs).select(log_date("timestamp").alias("date"), "operation_part")
+    urls = _watched_urls(watchlist).select("url")
+    return (
+        containment_join(texts, "operation_part", urls, "url")
+        .groupBy("date", "url")
+        .agg(
+            F.count(F.lit(1)).alias("api_hits"),
+            F.count(F.when(is_failed("operation_part"), 1)).alias("failed_hits"),
+        )
+    )
+
+
 def unwatched_repos(logs: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Repository keys of API rows whose message contains no watched URL."""
     rows = api_repo_rows(logs).select("operation_part", repo_key("operation_part").alias("repo"))

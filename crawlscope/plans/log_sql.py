@@ -267,3 +267,17 @@ SELECT id, url, owner_id, name, language,
        updated_at
 FROM repo_watchlist
 """
+
+FAILING_ACCESS_KEY_TREND_SQL = _with(
+    f"SELECT substr(\"timestamp\", 1, 10) AS date, {ACCESS_KEY} AS access_key, count(*) AS frequency FROM logs "
+    "WHERE retrieval_stage <> 'geolocator' AND contains(operation_part, 'Failed') GROUP BY 1, 2"
+)
+
+WATCHLIST_HITS_BY_DAY_SQL = (
+    "WITH " + _PIECES.strip() + """,
+urls AS (SELECT DISTINCT url FROM repo_watchlist WHERE url IS NOT NULL)
+SELECT substr(a."timestamp", 1, 10) AS date, u.url, count(*) AS api_hits,
+       count(*) FILTER (WHERE contains(a.operation_part, 'Failed')) AS failed_hits
+FROM api a JOIN urls u ON contains(a.operation_part, u.url)
+GROUP BY 1, 2"""
+)

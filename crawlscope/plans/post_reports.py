@@ -64,6 +64,17 @@ def hashtag_hits(kept: DataFrame, tags: list[str] | tuple[str, ...] = tuple(TRAC
     return counts.selectExpr(f"stack({len(tags)}, {pairs}) AS (tag, posts)")
 
 
+def posts_per_hour_by_tag(kept: DataFrame, tags: list[str] | tuple[str, ...] = tuple(TRACKED_TAGS)) -> DataFrame:
+    """Kept posts per tracked tag and UTC arrival hour ('yyyy-MM-dd HH'); hours without posts are absent."""
+    hour = F.date_format(F.to_utc_timestamp("received_at", F.current_timezone()), "yyyy-MM-dd HH")
+    per_tag = F.array(*[F.when(has_tag("text", [t]), F.lit(t)) for t in tags])
+    return (
+        kept.select(hour.alias("hour"), F.explode(F.array_compact(per_tag)).alias("tag"))
+        .groupBy("tag", "hour")
+        .agg(F.count(F.lit(1)).alias("posts"))
+    )
+
+
 def top_posting_users(kept: DataFrame, k: int = 10) -> DataFrame:
     """Authors with the most kept posts."""
     return top_k(key_counts(kept, "user_id", "posts"), "user_id", "posts", k)

@@ -141,3 +141,11 @@ SELECT channel, received_at, surprise_number, num_unique_users, stream_count FRO
   FROM points
 ) t WHERE rn <= 20
 """
+
+POSTS_PER_HOUR_BY_TAG_SQL = _with(
+    "SELECT tag, strftime(received_at AT TIME ZONE 'UTC', '%Y-%m-%d %H') AS hour, count(*) AS posts FROM ("
+    "SELECT '#coronavirus' AS tag, received_at FROM kept WHERE regexp_matches(lower(text), "
+    "'(^|[^a-z0-9_])#coronavirus($|[^a-z0-9_])') "
+    "UNION ALL SELECT '#covid19' AS tag, received_at FROM kept WHERE regexp_matches(lower(text), "
+    "'(^|[^a-z0-9_])#covid19($|[^a-z0-9_])')) t GROUP BY 1, 2"
+)

@@ -45,6 +45,8 @@ CASES = [
     (jobs.containment_join, S.CONTAINMENT_JOIN_SQL),
     (jobs.watched_repo_activity, S.WATCHED_REPO_ACTIVITY_SQL),
     (jobs.unwatched_repos, S.UNWATCHED_REPOS_SQL),
+    (jobs.failing_access_key_trend, S.FAILING_ACCESS_KEY_TREND_SQL),
+    (jobs.watchlist_hits_by_day, S.WATCHLIST_HITS_BY_DAY_SQL),
 ]
 
 
