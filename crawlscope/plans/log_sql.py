@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the crawler-log and watchlist reports.
+"""DuckDB SQL stating the results of the crawler-log and watchlist reports.
 
 Each constant states, in plain SQL over the landed tables ``crawl_log`` and
 ``repo_watchlist``, what the matching report returns.  The test suite runs
@@ -31,7 +31,7 @@ parsed AS (
          split_part(rest, ' -- ', 2) AS retrieval_stage
   FROM fields
 ),
-judged AS (
+checked AS (
   SELECT *,
     CASE WHEN value IS NULL THEN 'null line'
          WHEN n_mark = 0 THEN 'missing ''.rb: '' marker'
@@ -49,7 +49,7 @@ judged AS (
 ),
 logs AS (
   SELECT logging_level, "timestamp", downloader_id, retrieval_stage, operation_part
-  FROM judged WHERE reason IS NULL
+  FROM checked WHERE reason IS NULL
 ),
 api AS (
   SELECT * FROM logs WHERE logging_level IN ('WARN', 'INFO') AND retrieval_stage = 'api_client'
@@ -80,10 +80,10 @@ INGEST_LOGS_SQL = _with("SELECT * FROM logs")
 
 INGEST_LOGS_STRICT_SQL = _with(
     "SELECT logging_level, \"timestamp\", downloader_id, retrieval_stage, operation_part "
-    "FROM judged WHERE reason IS NULL AND strict_reason IS NULL"
+    "FROM checked WHERE reason IS NULL AND strict_reason IS NULL"
 )
 
-REJECTED_LINES_SQL = _with("SELECT file_name, line_no, value, reason FROM judged WHERE reason IS NOT NULL")
+REJECTED_LINES_SQL = _with("SELECT file_name, line_no, value, reason FROM checked WHERE reason IS NOT NULL")
 
 RECORD_COUNT_SQL = _with("SELECT count(*) AS n FROM logs")
 
@@ -191,7 +191,7 @@ FROM (
                       '%Y-%m-%d %H') AS fh,
          CASE WHEN regexp_matches(substr("timestamp", 1, 19), '^\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}$')
               THEN try_strptime(substr("timestamp", 1, 19), '%Y-%m-%dT%H:%M:%S') END AS lt
-  FROM judged
+  FROM checked
   WHERE reason IS NULL AND regexp_matches(file_name, '^crawl/\\d{4}-\\d{2}-\\d{2}/\\d{2}/')
 ) t
 WHERE fh IS NOT NULL AND lt IS NOT NULL AND lt < fh"""

@@ -154,7 +154,9 @@ def surprise_series(
     eviction.  While ``D_i <= k`` this gives ``i * (2i - D_i) / D_i``, and the
     last point equals ``surprise_number``.  Only authors that ever enter the
     sample -- about ``k * (1 + ln(D / k))`` of them -- are joined back to the
-    posts, broadcast when their count is under ``broadcast_limit``.
+    posts, broadcast when their count is under ``broadcast_limit``.  When all
+    authors fit in the sample nothing is ever evicted and the closed form is
+    used directly.
     """
     firsts = kept.groupBy("user_id").agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("_f")).select(
         "user_id", F.col("_f.received_at").alias("received_at"), F.col("_f.post_id").alias("post_id"),
@@ -164,11 +166,21 @@ def surprise_series(
         firsts, ["user_id", "received_at", "post_id"], "left"
     )
     new_author = F.when(F.col("_is_first") & F.col(FIRST_COPY), 1).otherwise(0)
+    positions = with_positions(
+        flagged, ARRIVAL_ORDER, running={"_d": new_author}, position="_i", keep_values=True
+    ).select("_i", "user_id", "_d", "_d_value")
+    i = F.col("_i").cast("double")
+    if firsts.count() <= k:
+        # No author is ever evicted, so W_i = 2i - D_i exactly.
+        d = F.col("_d")
+        return positions.select(
+            F.col("_i").cast("long").alias("stream_count"),
+            "user_id",
+            d.cast("long").alias("num_unique_users"),
+            (i * (2 * i - d) / d).alias("surprise_number"),
+        )
     # Positions feed three branches below; store them once.
-    seq = materialize(
-        with_positions(flagged, ARRIVAL_ORDER, running={"_d": new_author}, position="_i", keep_values=True)
-        .select("_i", "user_id", "_d", "_d_value")
-    )
+    seq = materialize(positions)
 
     entries = seq.filter(F.col("_d_value") == 1).select(
         F.col("user_id").alias("key_id"), sample_hash("user_id", seed).alias("sort_key"), F.col("_i").alias("f")
@@ -195,13 +207,13 @@ def surprise_series(
     path = with_positions(
         events.unionByName(leaving), ["_pos", "_event"], running={"_w": F.col("_delta")}, position="_o"
     ).filter(F.col("_event") == 1)
-    i = F.col("_pos").cast("double")
+    pos = F.col("_pos").cast("double")
     m = F.least(F.col("_d"), F.lit(k))
     return path.select(
         F.col("_pos").cast("long").alias("stream_count"),
         "user_id",
         m.cast("long").alias("num_unique_users"),
-        (i * F.col("_w") / m).alias("surprise_number"),
+        (pos * F.col("_w") / m).alias("surprise_number"),
     )
 
 

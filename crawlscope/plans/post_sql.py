@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the post and monitor-channel reports.
+"""DuckDB SQL stating the results of the post and monitor-channel reports.
 
 Written independently of the Spark code, over the landed tables ``posts``
 and ``metric_feed``.  Arrival order is a plain ``row_number`` over the whole

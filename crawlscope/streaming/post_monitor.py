@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crawlscope.functions.posts import author_id, sample_hash
 from crawlscope.plans.post_reports import DEFAULT_CAPACITY, kept_posts
 from crawlscope.operators.sampling import DEFAULT_SEED
-from crawlscope.streaming.sinks import BATCH, read_batches, write_batch
+from crawlscope.streaming.sinks import BATCH, read_batch, read_batches, write_batch
 
 AMS_ROWS = 7
 AMS_BUCKETS = 4096
@@ -71,6 +71,8 @@ def read_user_counts(spark: SparkSession, updates_path: str) -> DataFrame:
 
 SAMPLE_DDL = f"user_id STRING, h STRING, count BIGINT, {BATCH} BIGINT"
 POINT_DDL = f"surprise_number DOUBLE, num_unique_users BIGINT, stream_count BIGINT, message STRING, {BATCH} BIGINT"
+_SAMPLE_FIELDS = "user_id STRING, h STRING, count BIGINT"
+_POINT_FIELDS = "surprise_number DOUBLE, num_unique_users BIGINT, stream_count BIGINT, message STRING"
 
 
 def _previous(spark: SparkSession, points_path: str, batch_id: int) -> tuple[int | None, int]:
@@ -81,12 +83,16 @@ def _previous(spark: SparkSession, points_path: str, batch_id: int) -> tuple[int
     the fallback (for instance after the query was started with a new
     checkpoint on an existing state folder).
     """
+    if batch_id == 0:
+        return None, 0
+    last = read_batch(spark, points_path, batch_id - 1, _POINT_FIELDS)
+    row = last.select("stream_count").first() if last is not None else None
+    if row is not None:
+        return batch_id - 1, row["stream_count"]
     points = read_batches(spark, points_path, POINT_DDL)
-    if points is None or batch_id == 0:
+    if points is None:
         return None, 0
-    row = points.filter(F.col(BATCH) == batch_id - 1).select(BATCH, "stream_count").first()
-    if row is None:
-        row = points.filter(F.col(BATCH) < batch_id).orderBy(F.col(BATCH).desc()).select(BATCH, "stream_count").first()
+    row = points.filter(F.col(BATCH) < batch_id).orderBy(F.col(BATCH).desc()).select(BATCH, "stream_count").first()
     return (None, 0) if row is None else (row[BATCH], row["stream_count"])
 
 
@@ -107,7 +113,7 @@ def monitor_step(
         return
     cand = counts.select("user_id", sample_hash("user_id", seed).alias("h"), F.col("c").alias("count"))
     if prev_batch is not None:
-        sample = read_batches(spark, state_path, SAMPLE_DDL).filter(F.col(BATCH) == prev_batch).drop(BATCH)
+        sample = read_batch(spark, state_path, prev_batch, _SAMPLE_FIELDS)
         size, cut = sample.agg(F.count(F.lit(1)), F.max("h")).first()
         if size >= k:
             # Only authors below the current cut can enter; earlier ones are all in the sample.
@@ -117,7 +123,7 @@ def monitor_step(
         merged = cand
     write_batch(merged.orderBy("h", "user_id").limit(k), state_path, batch_id)
     total = prev_n + added
-    stored = read_batches(spark, state_path, SAMPLE_DDL).filter(F.col(BATCH) == batch_id)
+    stored = read_batch(spark, state_path, batch_id, _SAMPLE_FIELDS)
     point = stored.agg(
         F.count(F.lit(1)).alias("num_unique_users"), F.sum(2 * F.col("count") - 1).alias("_w")
     ).select(

@@ -38,6 +38,14 @@ def read_batches(spark: SparkSession, path: str, schema_ddl: str | None = None)
         return None
 
 
+def read_batch(spark: SparkSession, path: str, batch_id: int, schema_ddl: str) -> DataFrame | None:
+    """One committed batch of a batch-keyed table, read from its own folder (no listing of others)."""
+    try:
+        return spark.read.schema(schema_ddl).parquet(f"{path}/{BATCH}={batch_id}")
+    except AnalysisException:
+        return None
+
+
 def run_available(query: StreamingQuery, timeout_s: float | None = None) -> None:
     """Wait for an ``availableNow`` query to drain its input, then surface any failure."""
     query.awaitTermination(timeout_s)

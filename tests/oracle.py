@@ -1,4 +1,4 @@
-"""Helpers that compare Spark results with DuckDB reference SQL as bags of rows."""
+"""Helpers that compare Spark results with DuckDB SQL as bags of rows."""
 
 from __future__ import annotations
 

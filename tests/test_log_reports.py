@@ -1,4 +1,4 @@
-"""Crawler-log and watchlist reports against their reference SQL."""
+"""Crawler-log and watchlist reports against their DuckDB SQL."""
 
 from __future__ import annotations
 

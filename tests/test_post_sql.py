@@ -1,4 +1,4 @@
-"""Post and channel reports against their reference SQL."""
+"""Post and channel reports against their DuckDB SQL."""
 
 from __future__ import annotations
 
