@@ -6,7 +6,7 @@ import uuid
 
 from conftest import data_dir
 
-from crawlscope.plans import jobs
+from crawlscope.plans import jobs, store_jobs
 from crawlscope.plans import log_reports as R
 from crawlscope.schemas import LOG
 from crawlscope.sources import documents, jdbc, layout
@@ -98,3 +98,13 @@ def test_typed_watchlist_values(spark):
     assert got["3"]["created_at"] is None and got["3"]["deleted"] is None
     assert got["4"]["created_at"] is None
     assert got["1"]["updated_at"] == "0000-00-00 00:00:00"
+
+
+def test_pruned_lookup_reuses_a_complete_layout(spark):
+    d = data_dir("odd")
+    fingerprint = store_jobs.source_fingerprint(spark, f"{d}/crawl_log.parquet")
+    built = store_jobs.build_layout(spark, d)
+    assert store_jobs.find_layout(spark, fingerprint) is not None
+    got = store_jobs.client_repos_pruned(spark, d).first()["n"]
+    assert got == R.client_repos(jobs.crawl_logs(spark, d)).first()["n"]
+    assert _same_bag(layout.read_layout(spark, built), jobs.crawl_logs(spark, d))
