@@ -15,7 +15,8 @@ from crawlscope.config import table_path
 from crawlscope.plans import log_reports as R
 from crawlscope.plans import metric_reports as M
 from crawlscope.plans import post_reports as P
-from crawlscope.sources.crawl_log import ingest_logs, read_crawl_log
+from crawlscope.sources.crawl_log import ingest_logs as _ingest
+from crawlscope.sources.crawl_log import read_crawl_log
 from crawlscope.sources.crawl_log import rejected_lines as _rejected
 from crawlscope.sources.crawl_log import scan_log_text as _scan_text
 from crawlscope.sources.metric_feed import read_metric_feed
@@ -30,7 +31,7 @@ def crawl_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crawl_logs(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The parsed crawler log of a data folder."""
-    return ingest_logs(crawl_lines(spark, data_dir), strict)
+    return _ingest(crawl_lines(spark, data_dir), strict)
 
 
 def watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,7 @@ def scan_log_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scan_text(crawl_lines(spark, data_dir))
 
 
-def ingest_logs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl_logs(spark, data_dir)
 
 

@@ -11,7 +11,7 @@ from crawlscope.plans import log_sql as S
 
 CASES = [
     (jobs.scan_log_text, S.SCAN_LOG_TEXT_SQL),
-    (jobs.ingest_logs_job, S.INGEST_LOGS_SQL),
+    (jobs.ingest_logs, S.INGEST_LOGS_SQL),
     (jobs.ingest_logs_strict, S.INGEST_LOGS_STRICT_SQL),
     (jobs.rejected_lines, S.REJECTED_LINES_SQL),
     (jobs.scan_watchlist_csv, S.SCAN_WATCHLIST_CSV_SQL),
