@@ -18,15 +18,20 @@ def decode_metrics(feed: DataFrame) -> DataFrame:
     with a null count.  Any other field count, or a field of the wrong type,
     drops the row.  Works the same on a streaming feed.
     """
-    fields = metric_fields(F.col("data"))
+    fields = F.col("_fields")
     n = F.size(fields)
-    surprise = decode_float(F.get(fields, 0))
-    users = decode_long(F.get(fields, 1))
-    count = decode_long(F.get(fields, 2))
-    decoded = feed.filter(F.col("kind") == "message").select(
-        "channel", "received_at", n.alias("_n"),
-        surprise.alias("surprise_number"), users.alias("num_unique_users"),
-        F.when(n == 3, count).alias("stream_count"),
+    record = F.struct(
+        n.alias("_n"),
+        decode_float(F.get(fields, 0)).alias("surprise_number"),
+        decode_long(F.get(fields, 1)).alias("num_unique_users"),
+        F.when(n == 3, decode_long(F.get(fields, 2))).alias("stream_count"),
+    )
+    # The split is computed once; the generator keeps the validity filter
+    # from being inlined back into (and re-evaluated by) the scan.
+    decoded = (
+        feed.filter(F.col("kind") == "message")
+        .select("channel", "received_at", metric_fields(F.col("data")).alias("_fields"))
+        .select("channel", "received_at", F.inline(F.array(record)))
     )
     valid = (
         F.col("_n").isin(2, 3)
