@@ -9,7 +9,7 @@ from conftest import data_dir
 
 from crawlscope.functions.logtext import access_key, hour_of_day, repo_key
 from crawlscope.plans import jobs
-from crawlscope.sources.crawl_log import ingest_logs, read_log_files, rejected_lines
+from crawlscope.sources.crawl_log import ingest_logs, read_log_files, rejected_lines, write_ingested
 
 TS = "2017-03-23T10:00:00+00:00"
 
@@ -112,3 +112,13 @@ def test_text_files_round_trip(spark, tmp_path):
     df = read_log_files(spark, str(folder))
     assert sorted(r["value"] for r in df.collect()) == sorted(values)
     assert all(os.path.basename(r["file_name"]) == "batch-1.log" for r in df.collect())
+
+
+def test_write_ingested_stores_both_tables(spark, tmp_path):
+    lines = jobs.crawl_lines(spark, data_dir("odd"))
+    log_path, quarantine_path = str(tmp_path / "log"), str(tmp_path / "quarantine")
+    write_ingested(lines, log_path, quarantine_path)
+    stored = spark.read.parquet(log_path)
+    refused = spark.read.parquet(quarantine_path)
+    assert stored.exceptAll(ingest_logs(lines)).count() == 0 and ingest_logs(lines).exceptAll(stored).count() == 0
+    assert refused.count() == rejected_lines(lines).count()
