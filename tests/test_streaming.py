@@ -10,10 +10,13 @@ from conftest import data_dir
 
 from crawlscope.plans import jobs
 from crawlscope.plans import post_reports as P
-from crawlscope.schemas import CRAWL_LOG, POSTS
+from crawlscope.plans.metric_reports import decode_metrics
+from crawlscope.schemas import CRAWL_LOG, METRIC_FEED, POSTS
 from crawlscope.sources.crawl_log import rejected_lines
+from crawlscope.sources.metric_feed import read_metric_feed, stream_metric_feed
 from crawlscope.sources.posts import stream_posts
 from crawlscope.streaming import log_ingest, post_monitor
+from crawlscope.streaming.metric_decode import read_decoded, start_metric_decode
 from crawlscope.streaming.sinks import run_available
 
 
@@ -108,3 +111,14 @@ def test_sketches_stream(spark, post_files, tmp_path):
                                                     str(tmp_path / "ckpt2")))
     d = post_monitor.read_distinct_users(spark, est).first()["distinct_users"]
     assert abs(d - exact["distinct_users"]) <= 0.05 * exact["distinct_users"]
+
+
+def test_metric_decode_stream_equals_batch(spark, tmp_path):
+    src = f"{data_dir('odd')}/metric_feed.parquet"
+    files = _split_table(spark, src, str(tmp_path / "split"), "metric_feed", 4, METRIC_FEED)
+    landing, sink, ckpt = str(tmp_path / "landing"), str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    _land(files[:1], landing)
+    run_available(start_metric_decode(stream_metric_feed(spark, landing, "metric_feed*.parquet", 1), sink, ckpt))
+    _land(files[1:], landing)
+    run_available(start_metric_decode(stream_metric_feed(spark, landing, "metric_feed*.parquet", 1), sink, ckpt))
+    assert _same_bag(read_decoded(spark, sink), decode_metrics(read_metric_feed(spark, src)))
