@@ -32,12 +32,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def occurrences(text: Column | str, token: str) -> Column:
-    """Non-overlapping, left-to-right occurrences of a literal token."""
-    t = _col(text)
-    return F.floor((F.length(t) - F.length(F.replace(t, F.lit(token), F.lit("")))) / len(token)).cast("int")
-
-
 def repo_key(message: Column | str) -> Column:
     """Repository key of a message.
 
