@@ -66,7 +66,13 @@ def hashtag_hits(kept: DataFrame, tags: list[str] | tuple[str, ...] = tuple(TRAC
 
 def posts_per_hour_by_tag(kept: DataFrame, tags: list[str] | tuple[str, ...] = tuple(TRACKED_TAGS)) -> DataFrame:
     """Kept posts per tracked tag and UTC arrival hour ('yyyy-MM-dd HH'); hours without posts are absent."""
-    hour = F.date_format(F.to_utc_timestamp("received_at", F.current_timezone()), "yyyy-MM-dd HH")
+    # UTC day and hour from epoch seconds: independent of the session time zone.
+    secs = F.unix_seconds("received_at")
+    day = F.date_from_unix_date(F.floor(secs / 86400).cast("int"))
+    hour = F.concat(
+        F.date_format(day, "yyyy-MM-dd"), F.lit(" "),
+        F.lpad(F.floor(F.pmod(secs, F.lit(86400)) / 3600).cast("int").cast("string"), 2, "0"),
+    )
     per_tag = F.array(*[F.when(has_tag("text", [t]), F.lit(t)) for t in tags])
     return (
         kept.select(hour.alias("hour"), F.explode(F.array_compact(per_tag)).alias("tag"))
