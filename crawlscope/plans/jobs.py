@@ -155,6 +155,14 @@ def late_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.late_log_lines(crawl_lines(spark, data_dir))
 
 
+def late_lines_by_file_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.late_lines_by_file_hour(crawl_lines(spark, data_dir))
+
+
+def downloader_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.downloader_activity_span(crawl_logs(spark, data_dir))
+
+
 # --- watchlist reports ------------------------------------------------------------
 
 def watchlist_count(spark: SparkSession, data_dir: str) -> DataFrame:

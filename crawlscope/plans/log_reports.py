@@ -235,6 +235,32 @@ def late_log_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def late_lines_by_file_hour(lines: DataFrame) -> DataFrame:
+    """Per landed file hour ('YYYY-MM-DD HH'): late lines and their largest lateness in seconds."""
+    late = late_log_lines(lines)
+    hour = F.concat(
+        F.regexp_extract("file_name", _FILE_HOUR, 1), F.lit(" "), F.regexp_extract("file_name", _FILE_HOUR, 2)
+    )
+    return late.groupBy(hour.alias("file_hour")).agg(
+        F.count(F.lit(1)).alias("late_lines"), F.max("lateness_seconds").alias("max_lateness_seconds")
+    )
+
+
+def downloader_activity_span(logs: DataFrame) -> DataFrame:
+    """Per downloader and date text: first and last readable line time and the row count.
+
+    The line time is the first 19 characters of the timestamp read as
+    'YYYY-MM-DDTHH:MM:SS' (zone suffix ignored); rows whose time does not
+    read still count in ``rows`` but not in the span.  A crawler that stalls
+    shows a short span or a missing date.
+    """
+    head = F.col("timestamp").substr(1, 19)
+    line_time = F.when(head.rlike(_LINE_TIME), F.replace(head, F.lit("T"), F.lit(" ")).try_cast("timestamp_ntz"))
+    return logs.groupBy("downloader_id", log_date("timestamp").alias("date")).agg(
+        F.min(line_time).alias("first_seen"), F.max(line_time).alias("last_seen"), F.count(F.lit(1)).alias("rows")
+    )
+
+
 # --- watchlist ----------------------------------------------------------------
 
 def watchlist_count(watchlist: DataFrame) -> DataFrame:

@@ -281,3 +281,22 @@ SELECT substr(a."timestamp", 1, 10) AS date, u.url, count(*) AS api_hits,
 FROM api a JOIN urls u ON contains(a.operation_part, u.url)
 GROUP BY 1, 2"""
 )
+
+LATE_LINES_BY_FILE_HOUR_SQL = (
+    "WITH late AS (" + LATE_LOG_LINES_SQL + ") "
+    "SELECT regexp_extract(file_name, '^crawl/(\\d{4}-\\d{2}-\\d{2})/(\\d{2})/', 1) || ' ' "
+    "|| regexp_extract(file_name, '^crawl/(\\d{4}-\\d{2}-\\d{2})/(\\d{2})/', 2) AS file_hour, "
+    "count(*) AS late_lines, max(lateness_seconds) AS max_lateness_seconds FROM late GROUP BY 1"
+)
+
+DOWNLOADER_ACTIVITY_SPAN_SQL = _with(
+    """SELECT downloader_id, substr("timestamp", 1, 10) AS date,
+       min(lt) AS first_seen, max(lt) AS last_seen, count(*) AS rows
+FROM (
+  SELECT downloader_id, "timestamp",
+         CASE WHEN regexp_matches(substr("timestamp", 1, 19), '^\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}$')
+              THEN try_strptime(substr("timestamp", 1, 19), '%Y-%m-%dT%H:%M:%S') END AS lt
+  FROM logs
+) t
+GROUP BY 1, 2"""
+)

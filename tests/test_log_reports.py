@@ -47,6 +47,8 @@ CASES = [
     (jobs.unwatched_repos, S.UNWATCHED_REPOS_SQL),
     (jobs.failing_access_key_trend, S.FAILING_ACCESS_KEY_TREND_SQL),
     (jobs.watchlist_hits_by_day, S.WATCHLIST_HITS_BY_DAY_SQL),
+    (jobs.late_lines_by_file_hour, S.LATE_LINES_BY_FILE_HOUR_SQL),
+    (jobs.downloader_activity_span, S.DOWNLOADER_ACTIVITY_SPAN_SQL),
 ]
 
 
