@@ -111,6 +111,10 @@ def downloader_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.downloader_failure_rates(crawl_logs(spark, data_dir))
 
 
+def request_latency_by_downloader(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.request_latency_by_downloader(crawl_logs(spark, data_dir))
+
+
 def most_warned_repo(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.most_warned_repo(crawl_logs(spark, data_dir))
 

@@ -111,6 +111,32 @@ def downloader_failure_rates(logs: DataFrame) -> DataFrame:
     )
 
 
+_TOTAL_MS = r"Total: (\d+) ms"
+# Rank accuracy of the latency percentiles (relative rank error about 1/accuracy).
+LATENCY_ACCURACY = 10_000
+
+
+def request_latency_by_downloader(logs: DataFrame, accuracy: int = LATENCY_ACCURACY) -> DataFrame:
+    """Per downloader: timed API requests and their 'Total: <n> ms' times.
+
+    ``requests``, ``mean_ms`` and ``max_ms`` are exact; ``p50_ms`` and
+    ``p95_ms`` come from a bounded percentile sketch, so a very busy
+    downloader never has all its times gathered in one task.
+    """
+    ms = F.regexp_extract("operation_part", _TOTAL_MS, 1)
+    timed = _api_client(logs).select("downloader_id", F.when(ms != "", ms.try_cast("long")).alias("_ms")).filter(
+        F.col("_ms").isNotNull()
+    )
+    q = F.percentile_approx("_ms", [0.5, 0.95], accuracy)
+    return timed.groupBy("downloader_id").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.avg("_ms").alias("mean_ms"),
+        F.max("_ms").alias("max_ms"),
+        q[0].alias("p50_ms"),
+        q[1].alias("p95_ms"),
+    )
+
+
 # --- repositories -------------------------------------------------------------
 
 def repo_keys(logs: DataFrame) -> DataFrame:

@@ -64,3 +64,27 @@ def test_approx_distinct_repos_within_five_percent(spark):
     exact = jobs.distinct_repos(spark, d).first()["n"]
     approx = jobs.approx_distinct_repos(spark, d).first()["n"]
     assert abs(approx - exact) <= 0.05 * exact
+
+
+def test_request_latency_by_downloader(spark):
+    from oracle import duck_rows
+
+    d = data_dir("sf0.01")
+    got = {r["downloader_id"]: r for r in jobs.request_latency_by_downloader(spark, d).collect()}
+    _, exact = duck_rows(d, S._with(
+        "SELECT downloader_id, CAST(regexp_extract(operation_part, 'Total: (\\d+) ms', 1) AS BIGINT) AS ms "
+        "FROM logs WHERE retrieval_stage = 'api_client' AND regexp_matches(operation_part, 'Total: \\d+ ms')"
+    ))
+    times = {}
+    for downloader, ms in exact:
+        times.setdefault(downloader, []).append(ms)
+    assert set(got) == set(times)
+    for downloader, values in times.items():
+        values.sort()
+        row = got[downloader]
+        assert row["requests"] == len(values) and row["max_ms"] == values[-1]
+        assert row["mean_ms"] == pytest.approx(sum(values) / len(values))
+        for q, name in [(0.5, "p50_ms"), (0.95, "p95_ms")]:
+            lo = values[max(0, int(q * len(values)) - 2)]
+            hi = values[min(len(values) - 1, int(q * len(values)) + 1)]
+            assert lo <= row[name] <= hi, (downloader, name)
