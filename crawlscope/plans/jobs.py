@@ -115,6 +115,10 @@ def request_latency_by_downloader(spark: SparkSession, data_dir: str) -> DataFra
     return R.request_latency_by_downloader(crawl_logs(spark, data_dir))
 
 
+def rate_limit_waits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.rate_limit_waits(crawl_logs(spark, data_dir))
+
+
 def most_warned_repo(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.most_warned_repo(crawl_logs(spark, data_dir))
 

@@ -137,6 +137,26 @@ def request_latency_by_downloader(logs: DataFrame, accuracy: int = LATENCY_ACCUR
     )
 
 
+_LIMIT_NOTE = "Request limit reached"
+_LIMIT = r"^Request limit reached for key (\S+), waiting (\d+) s"
+
+
+def rate_limit_waits(logs: DataFrame) -> DataFrame:
+    """Per downloader and date text: API rate-limit notes, seconds waited and keys hit.
+
+    A note reads 'Request limit reached for key <key>, waiting <n> s';
+    notes that do not follow that form still count, without a key or a wait.
+    """
+    notes = _api_client(logs).filter(F.col("operation_part").startswith(_LIMIT_NOTE))
+    key = F.regexp_extract("operation_part", _LIMIT, 1)
+    wait = F.regexp_extract("operation_part", _LIMIT, 2)
+    return notes.groupBy("downloader_id", log_date("timestamp").alias("date")).agg(
+        F.count(F.lit(1)).alias("limit_notes"),
+        F.coalesce(F.sum(F.when(wait != "", wait.try_cast("long"))), F.lit(0)).cast("long").alias("wait_seconds"),
+        F.count_distinct(F.when(key != "", key)).alias("keys"),
+    )
+
+
 # --- repositories -------------------------------------------------------------
 
 def repo_keys(logs: DataFrame) -> DataFrame:

@@ -300,3 +300,13 @@ FROM (
 ) t
 GROUP BY 1, 2"""
 )
+
+RATE_LIMIT_WAITS_SQL = _with(
+    """SELECT downloader_id, substr("timestamp", 1, 10) AS date, count(*) AS limit_notes,
+       CAST(coalesce(sum(CAST(nullif(regexp_extract(operation_part,
+            '^Request limit reached for key (\\S+), waiting (\\d+) s', 2), '') AS BIGINT)), 0) AS BIGINT) AS wait_seconds,
+       count(DISTINCT nullif(regexp_extract(operation_part,
+            '^Request limit reached for key (\\S+), waiting (\\d+) s', 1), '')) AS keys
+FROM logs WHERE retrieval_stage = 'api_client' AND starts_with(operation_part, 'Request limit reached')
+GROUP BY 1, 2"""
+)

@@ -49,6 +49,7 @@ CASES = [
     (jobs.watchlist_hits_by_day, S.WATCHLIST_HITS_BY_DAY_SQL),
     (jobs.late_lines_by_file_hour, S.LATE_LINES_BY_FILE_HOUR_SQL),
     (jobs.downloader_activity_span, S.DOWNLOADER_ACTIVITY_SPAN_SQL),
+    (jobs.rate_limit_waits, S.RATE_LIMIT_WAITS_SQL),
 ]
 
 
