@@ -157,6 +157,22 @@ def rate_limit_waits(logs: DataFrame) -> DataFrame:
     )
 
 
+_CACHE_HIT = "Cache hit for "
+
+
+def cache_hit_share(logs: DataFrame) -> DataFrame:
+    """Per downloader and date text: api_client lines, cache hits among them and their share."""
+    return (
+        _api_client(logs)
+        .groupBy("downloader_id", log_date("timestamp").alias("date"))
+        .agg(
+            F.count(F.lit(1)).alias("api_lines"),
+            F.count(F.when(F.col("operation_part").startswith(_CACHE_HIT), 1)).alias("cache_hits"),
+        )
+        .withColumn("hit_share", F.col("cache_hits").cast("double") / F.col("api_lines"))
+    )
+
+
 # --- repositories -------------------------------------------------------------
 
 def repo_keys(logs: DataFrame) -> DataFrame:

@@ -310,3 +310,10 @@ RATE_LIMIT_WAITS_SQL = _with(
 FROM logs WHERE retrieval_stage = 'api_client' AND starts_with(operation_part, 'Request limit reached')
 GROUP BY 1, 2"""
 )
+
+CACHE_HIT_SHARE_SQL = _with(
+    """SELECT downloader_id, substr("timestamp", 1, 10) AS date, count(*) AS api_lines,
+       count(*) FILTER (WHERE starts_with(operation_part, 'Cache hit for ')) AS cache_hits,
+       CAST(count(*) FILTER (WHERE starts_with(operation_part, 'Cache hit for ')) AS DOUBLE) / count(*) AS hit_share
+FROM logs WHERE retrieval_stage = 'api_client' GROUP BY 1, 2"""
+)

@@ -50,6 +50,7 @@ CASES = [
     (jobs.late_lines_by_file_hour, S.LATE_LINES_BY_FILE_HOUR_SQL),
     (jobs.downloader_activity_span, S.DOWNLOADER_ACTIVITY_SPAN_SQL),
     (jobs.rate_limit_waits, S.RATE_LIMIT_WAITS_SQL),
+    (jobs.cache_hit_share, S.CACHE_HIT_SHARE_SQL),
 ]
 
 
