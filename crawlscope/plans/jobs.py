@@ -119,6 +119,10 @@ def rate_limit_waits(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.rate_limit_waits(crawl_logs(spark, data_dir))
 
 
+def failure_status_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.failure_status_codes(crawl_logs(spark, data_dir))
+
+
 def cache_hit_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.cache_hit_share(crawl_logs(spark, data_dir))
 

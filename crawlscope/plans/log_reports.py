@@ -157,6 +157,19 @@ def rate_limit_waits(logs: DataFrame) -> DataFrame:
     )
 
 
+_STATUS = r"Status code: (\d+)"
+
+
+def failure_status_codes(logs: DataFrame) -> DataFrame:
+    """Failed api_client requests per downloader and HTTP status code ('Status code: <n>').
+
+    Failed messages without a status code count under a null code.
+    """
+    code = F.regexp_extract("operation_part", _STATUS, 1)
+    failed = _api_client(logs).filter(is_failed("operation_part"))
+    return count_by(failed, ["downloader_id", F.when(code != "", code).alias("status_code")])
+
+
 _CACHE_HIT = "Cache hit for "
 
 

@@ -317,3 +317,9 @@ CACHE_HIT_SHARE_SQL = _with(
        CAST(count(*) FILTER (WHERE starts_with(operation_part, 'Cache hit for ')) AS DOUBLE) / count(*) AS hit_share
 FROM logs WHERE retrieval_stage = 'api_client' GROUP BY 1, 2"""
 )
+
+FAILURE_STATUS_CODES_SQL = _with(
+    """SELECT downloader_id, nullif(regexp_extract(operation_part, 'Status code: (\\d+)', 1), '') AS status_code,
+       count(*) AS frequency
+FROM logs WHERE retrieval_stage = 'api_client' AND contains(operation_part, 'Failed') GROUP BY 1, 2"""
+)

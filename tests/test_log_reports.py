@@ -51,6 +51,7 @@ CASES = [
     (jobs.downloader_activity_span, S.DOWNLOADER_ACTIVITY_SPAN_SQL),
     (jobs.rate_limit_waits, S.RATE_LIMIT_WAITS_SQL),
     (jobs.cache_hit_share, S.CACHE_HIT_SHARE_SQL),
+    (jobs.failure_status_codes, S.FAILURE_STATUS_CODES_SQL),
 ]
 
 
