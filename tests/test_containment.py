@@ -5,7 +5,12 @@ from __future__ import annotations
 import random
 from collections import Counter
 
-from crawlscope.operators.containment import containment_join, matching_text_values
+from crawlscope.operators.containment import (
+    BROADCAST_ROW_LIMIT,
+    containment_join,
+    flag_containing,
+    matching_text_values,
+)
 
 U = "https://h/repos/o"
 
@@ -67,3 +72,14 @@ def test_matching_text_values(spark):
     p = spark.createDataFrame([("http://x",), ("http://x",)], "pat string")
     got = sorted(r["text"] for r in matching_text_values(t, "text", p, "pat").collect())
     assert got == ["a http://x"]
+
+
+def test_flag_containing_both_paths(spark):
+    texts = [f"{U}/r1/x", f"{U}/r1/x", f"{U}/r2", "no url", "", None]
+    patterns = [f"{U}/r1", f"{U}/r1", None]
+    t = spark.createDataFrame([(i, x) for i, x in enumerate(texts)], "tid int, text string")
+    p = spark.createDataFrame([(x,) for x in patterns], "pat string")
+    want = sorted((i, x is not None and any(q in x for q in patterns if q is not None)) for i, x in enumerate(texts))
+    for limit in (BROADCAST_ROW_LIMIT, 0):
+        got = flag_containing(t, "text", ["tid"], p, "pat", "hit", broadcast_row_limit=limit).collect()
+        assert sorted((r["tid"], r["hit"]) for r in got) == want, limit
