@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlscope.config import table_path
-from crawlscope.llm import contamination, line_templates, mixing, near_duplicates, quality_model, quality_rules, repeated_passages, token_counts, toxicity
+from crawlscope.llm import (
+    contamination, line_templates, mixing, near_duplicates, personal_data, quality_model, quality_rules, repeated_passages, token_counts, toxicity,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -81,3 +83,15 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document keeps when passages of 400 repeated bytes are removed."""
     found = repeated_passages.repeated_passages(_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts, all spans as text, and a digest of the pattern-based ones."""
+    found = personal_data.personal_data(_table(spark, data_dir, "documents"))
+    base = F.filter("spans", lambda s: s["kind"] != "secret")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    counts = [F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts[:-1], F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"), counts[-1])

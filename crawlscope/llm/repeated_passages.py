@@ -12,7 +12,9 @@ more than the corpus, so the search narrows down:
     that its windows have in common is not repeated, none of them is.  Other
     blocks are cut into smaller ones, down to single windows.
 
-So only the edges of repeated passages are looked at closely.
+So only the edges of repeated passages are looked at closely.  A block that
+is settled already is cut along with an open one that may match a part of it;
+one stands for all equal ones.
 """
 
 from __future__ import annotations
@@ -154,10 +156,15 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
         )
         whole = _often(cut, "cover").withColumn("whole", F.lit(True))
         rest = cut.join(_often(cut, "common"), "common").join(whole, "cover", "left")
-        rest = stored(rest.select("node", "place", "near", "far", F.coalesce("whole", F.lit(False)).alias("whole")), "passage-tests")
+        rest = stored(rest.withColumn("whole", F.coalesce("whole", F.lit(False))), "passage-tests")
         sure = rest.filter("whole").select("node", (F.col("place") - F.col("far")).cast("long").alias("start"), (F.col("place") - F.col("near") + LENGTH).cast("long").alias("end"))
         repeated = sure if repeated is None else repeated.unionAll(sure)
-        again = rest.filter("not whole").groupBy("node").agg(F.collect_list(F.struct("place", "near", "far")).alias("opened"))
+        part = rest.filter("not whole")
+        low = (F.floor(F.col("near") / step) * step).cast("short")
+        one = F.min(F.struct("node", "place", low.alias("near"), (low + F.lit(step - 1)).cast("short").alias("far"))).alias("one")
+        settled = rest.filter("whole").join(part.select("common").distinct(), "common", "left_semi").groupBy("cover").agg(one)
+        part = part.select("node", "place", "near", "far").unionAll(settled.select("one.*"))
+        again = part.groupBy("node").agg(F.collect_list(F.struct("place", "near", "far")).alias("opened"))
         blocks = texts.drop("opened").join(again, "node")
     spans = repeated.groupBy("node").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     cut = texts.select("node", "text").join(spans, "node").select("node", "text", "spans").mapInArrow(
