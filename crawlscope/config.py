@@ -2,12 +2,13 @@
 
 Jobs that write intermediate tables, streaming checkpoints or sinks put
 them under the folder the cluster names in ``spark.checkpoint.dir``.  That
-folder must be shared storage (HDFS, object store, NFS) on a cluster; the
-library never falls back to a machine-local temporary folder.
+folder must be shared storage (HDFS, object store, NFS) on a cluster.  Only
+a local-mode session without that setting gets a temporary folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,12 +36,16 @@ def build_session(master: str | None = None, app_name: str = "crawlscope", **con
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the setting is missing so that no job silently writes to a
-    machine-local folder.
+    When the setting is missing, a local-mode session gets a temporary folder
+    for its lifetime.  On a cluster this raises, so that no job silently
+    writes to a machine-local folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local") and "cluster" not in spark.sparkContext.master:
+        root = tempfile.mkdtemp(prefix="crawlscope-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
