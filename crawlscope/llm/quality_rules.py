@@ -82,7 +82,8 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
         "__lines": F.filter(F.split(body, "\n"), lambda line: F.regexp_replace(line, SPACES, "") != ""),
     })
     n = F.size(words)
-    counts = split.withColumn("__counts", F.struct(
+    # A generator keeps later filters above the counts, which are then worked out once.
+    counts = split.withColumn("__counts", F.explode(F.array(F.struct(
         n.cast("long").alias("n_words"),
         F.char_length(F.array_join(words, "")).cast("long").alias("word_chars"),
         F.regexp_count(body, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
@@ -91,7 +92,7 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
         _repeated_words(words, n).alias("n_repeat_words"),
         F.regexp_count(body, F.lit("!")).cast("long").alias("n_exclamations"),
         F.size(F.filter(words, lambda w: F.lower(w).isin(*STOP_WORDS))).cast("long").alias("n_stop_words"),
-    ))
+    ))))
     c = F.col("__counts")
 
     def per(a: str, b: str, name: str) -> Column:
