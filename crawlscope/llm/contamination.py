@@ -17,6 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_type
 
 from crawlscope.llm.textbytes import LOWER, SPACE, Texts, chunks
 
@@ -151,7 +152,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
     """
     slim = docs.select(key, text)
     key_type, item_type = slim.schema[key].dataType.simpleString(), benchmark.schema[item].dataType.simpleString()
-    item_arrow = pa.string() if item_type == "string" else None
+    item_arrow = to_arrow_type(benchmark.schema[item].dataType)
     schema = f"`{key}` {key_type}, `{item}` {item_type}, start long, end long, windows long, edits long"
 
     def scan(names: list, items: list[bytes]) -> DataFrame:

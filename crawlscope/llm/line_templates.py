@@ -84,7 +84,8 @@ def boilerplate_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     marked = parts.join(constant.withColumn("constant", F.lit(True)), ["leaf", "place", "piece"], "left")
     templates = marked.groupBy("text_hash", "line", "leaf", "signature").agg(
         F.array_sort(F.collect_set(F.when(F.col("constant"), F.struct("place", "piece")))).alias("constants"),
-        F.count("piece").alias("filled"),
+        # Copies of a text meet here, so places are counted once.
+        F.size(F.collect_set(F.when(F.col("piece").isNotNull(), F.col("place")))).alias("filled"),
     )
     templates = templates.filter(F.size("constants") >= MIN_CONSTANT * F.col("filled"))
     templates = stored(

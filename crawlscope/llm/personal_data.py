@@ -113,7 +113,7 @@ def _posterior(counts: dict[tuple[int, ...], float], rounds: int = 50) -> dict[t
     """
     total = sum(counts.values())
     prior, hit, slip = 0.5, [0.8, 0.6, 0.6], [0.02, 0.05, 0.1]
-    hold = 1 + 0.1 * total
+    hold = 1 + total
     first = (list(hit), list(slip))
     chance: dict[tuple[int, ...], float] = {}
     for _ in range(rounds):

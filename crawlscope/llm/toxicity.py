@@ -161,7 +161,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> Sev
 def severities(docs: DataFrame, model: Severity, key: str = "doc_id") -> DataFrame:
     """``key``, expected ``severity`` and ``toxic`` (severity of at least 0.5) of every document.
 
-    Null and empty texts have no feature and get the severity of the thresholds alone.
+    Null texts and texts without words have severity 0.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -172,7 +172,7 @@ def severities(docs: DataFrame, model: Severity, key: str = "doc_id") -> DataFra
                 slot, of = slots(texts)
                 once = np.unique((of << TABLE_BITS | slot)[severity.weights[slot] != 0])
                 total = np.bincount(once >> TABLE_BITS, severity.weights[once & ((1 << TABLE_BITS) - 1)], len(texts.offsets) - 1)
-                value = severity.expected(total)
+                value = np.where(np.bincount(of, minlength=len(total)) > 0, severity.expected(total), 0.0)
                 yield pa.RecordBatch.from_arrays([batch.column(0)[first : first + len(value)], pa.array(value), pa.array(value >= 0.5)], [key, "severity", "toxic"])
 
     slim = docs.select(key, "text")
