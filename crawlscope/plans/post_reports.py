@@ -60,8 +60,8 @@ def user_counts(kept: DataFrame) -> DataFrame:
 def hashtag_hits(kept: DataFrame, tags: list[str] | tuple[str, ...] = tuple(TRACKED_TAGS)) -> DataFrame:
     """Kept posts per tracked tag; a post with both tags counts for both."""
     counts = kept.agg(*[F.count_if(has_tag("text", [t])).alias(f"t{i}") for i, t in enumerate(tags)])
-    pairs = ", ".join(f"'{t}', t{i}" for i, t in enumerate(tags))
-    return counts.selectExpr(f"stack({len(tags)}, {pairs}) AS (tag, posts)")
+    pairs = [F.struct(F.lit(t).alias("tag"), F.col(f"t{i}").alias("posts")) for i, t in enumerate(tags)]
+    return counts.select(F.inline(F.array(*pairs)))
 
 
 def posts_per_hour_by_tag(kept: DataFrame, tags: list[str] | tuple[str, ...] = tuple(TRACKED_TAGS)) -> DataFrame:

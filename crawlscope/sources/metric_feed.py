@@ -16,7 +16,8 @@ def stream_metric_feed(
     spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Channel messages as a stream of landed Parquet files."""
-    reader = spark.readStream.schema(METRIC_FEED).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(METRIC_FEED)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # A pattern in the path matches single files and tables stored as folders of part files.
+    return reader.parquet(f"{folder.rstrip('/')}/{file_glob}")

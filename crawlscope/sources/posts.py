@@ -20,7 +20,8 @@ def stream_posts(
     The schema is fixed (never inferred); ``max_files_per_trigger`` bounds
     each micro-batch.
     """
-    reader = spark.readStream.schema(POSTS).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(POSTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # A pattern in the path matches single files and tables stored as folders of part files.
+    return reader.parquet(f"{folder.rstrip('/')}/{file_glob}")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from crawlscope.schemas import WATCHLIST_COLUMNS, WATCHLIST_RAW, WATCHLIST_TYPED
 
 # Only this exact layout is a valid creation time.
-_CREATED_AT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+_CREATED_AT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
 def read_watchlist(spark: SparkSession, path: str) -> DataFrame:

@@ -2,8 +2,10 @@
 
 Each job streams the landed files of one table (``crawl_log*.parquet`` or
 ``posts*.parquet``) with an ``availableNow`` trigger, keeps its checkpoint,
-state and sinks under a fresh folder of ``spark.checkpoint.dir``, waits for
-the input to drain and returns the final result read back from its sink.
+state and sinks in the folder ``work``, waits for the input to drain and
+returns the final result read back from its sink.  A second run with the same
+``work`` resumes where the first one stopped; without it, each run starts in a
+fresh folder of ``spark.checkpoint.dir``.
 The ``start_*`` functions they wrap take any streaming DataFrame and can
 run continuously instead.
 """
@@ -26,22 +28,22 @@ def _posts(spark: SparkSession, data_dir: str, max_files: int | None) -> DataFra
     return stream_posts(spark, data_dir, "posts*.parquet", max_files)
 
 
-def crawl_log_stream_ingest(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+def crawl_log_stream_ingest(spark: SparkSession, data_dir: str, max_files: int | None = None, work: str | None = None) -> DataFrame:
     """Ingest the landed log files as a stream; returns the resulting log table."""
-    work = new_work_dir(spark, "log-ingest")
+    work = work or new_work_dir(spark, "log-ingest")
     lines = log_ingest.stream_crawl_log(spark, data_dir, "crawl_log*.parquet", max_files)
     run_available(log_ingest.start_log_ingest(lines, f"{work}/log", f"{work}/quarantine", f"{work}/checkpoint"))
     return log_ingest.read_ingested(spark, f"{work}/log")
 
 
-def stream_user_ids(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
-    work = new_work_dir(spark, "user-ids")
+def stream_user_ids(spark: SparkSession, data_dir: str, max_files: int | None = None, work: str | None = None) -> DataFrame:
+    work = work or new_work_dir(spark, "user-ids")
     run_available(post_monitor.start_user_ids(_posts(spark, data_dir, max_files), f"{work}/sink", f"{work}/checkpoint"))
     return spark.read.schema("post_id BIGINT, received_at TIMESTAMP, user_id STRING").parquet(f"{work}/sink")
 
 
-def stream_user_counts(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
-    work = new_work_dir(spark, "user-counts")
+def stream_user_counts(spark: SparkSession, data_dir: str, max_files: int | None = None, work: str | None = None) -> DataFrame:
+    work = work or new_work_dir(spark, "user-counts")
     run_available(
         post_monitor.start_user_counts(_posts(spark, data_dir, max_files), f"{work}/updates", f"{work}/checkpoint")
     )
@@ -49,9 +51,10 @@ def stream_user_counts(spark: SparkSession, data_dir: str, max_files: int | None
 
 
 def stream_surprise_monitor(
-    spark: SparkSession, data_dir: str, k: int = DEFAULT_CAPACITY, max_files: int | None = None
+    spark: SparkSession, data_dir: str, k: int = DEFAULT_CAPACITY, max_files: int | None = None,
+    work: str | None = None,
 ) -> DataFrame:
-    work = new_work_dir(spark, "monitor")
+    work = work or new_work_dir(spark, "monitor")
     query = post_monitor.start_surprise_monitor(
         _posts(spark, data_dir, max_files), f"{work}/state", f"{work}/points", f"{work}/checkpoint", k=k
     )
@@ -59,16 +62,16 @@ def stream_surprise_monitor(
     return post_monitor.read_latest_point(spark, f"{work}/points")
 
 
-def ams_second_moment(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
-    work = new_work_dir(spark, "ams")
+def ams_second_moment(spark: SparkSession, data_dir: str, max_files: int | None = None, work: str | None = None) -> DataFrame:
+    work = work or new_work_dir(spark, "ams")
     run_available(
         post_monitor.start_ams_sketch(_posts(spark, data_dir, max_files), f"{work}/sketch", f"{work}/checkpoint")
     )
     return post_monitor.read_ams_estimate(spark, f"{work}/sketch")
 
 
-def approx_distinct_post_users(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
-    work = new_work_dir(spark, "distinct-users")
+def approx_distinct_post_users(spark: SparkSession, data_dir: str, max_files: int | None = None, work: str | None = None) -> DataFrame:
+    work = work or new_work_dir(spark, "distinct-users")
     run_available(
         post_monitor.start_distinct_users(_posts(spark, data_dir, max_files), f"{work}/estimate", f"{work}/checkpoint")
     )

@@ -22,10 +22,11 @@ def stream_crawl_log(
     spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Landed log lines (value, file_name, line_no) as a stream of Parquet files."""
-    reader = spark.readStream.schema(CRAWL_LOG).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(CRAWL_LOG)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # A pattern in the path matches single files and tables stored as folders of part files.
+    return reader.parquet(f"{folder.rstrip('/')}/{file_glob}")
 
 
 def start_log_ingest(
