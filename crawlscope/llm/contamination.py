@@ -32,6 +32,14 @@ _FOLD[SPACE] = 32
 _BITS = 22
 
 
+def folded(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with white space as spaces, and A-Z and the Latin-1 capitals (U+00C0 to U+00DE) in lower case."""
+    out = _FOLD[data]
+    capital = (data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[1:] != 0x97)
+    out[1:][capital] += 0x20
+    return out
+
+
 class Windows(NamedTuple):
     """Benchmark windows and an index from q-grams to the windows that hold them."""
 
@@ -47,12 +55,12 @@ class Windows(NamedTuple):
 def _index(items: list[bytes]) -> Windows:
     owner, text = [], []
     for k, item in enumerate(items):
-        folded = _FOLD[np.frombuffer(item, np.uint8)].tobytes()
-        last = max(0, len(folded) - WINDOW)
+        plain = folded(np.frombuffer(item, np.uint8)).tobytes()
+        last = max(0, len(plain) - WINDOW)
         for start in sorted({*range(0, last, STEP), last}):
-            if len(folded) >= Q:
+            if len(plain) >= Q:
                 owner.append(k)
-                text.append(folded[start : start + WINDOW])
+                text.append(plain[start : start + WINDOW])
     size = np.array([len(t) for t in text], np.int64)
     edits = np.minimum((size * EDIT_RATE).astype(np.int64), (size - Q) // Q)
     begins = np.concatenate([[0], np.cumsum(size)]).astype(np.int64)
@@ -163,7 +171,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
             for batch in rows:
                 found: dict[tuple[int, int], list[int]] = {}
                 for first, texts in chunks(batch.column(1)):
-                    for t, own, start, end, edits in _found(Texts(_FOLD[texts.data], texts.offsets), index):
+                    for t, own, start, end, edits in _found(Texts(folded(texts.data), texts.offsets), index):
                         old = found.get((first + t, own), [start, end, 0, edits])
                         found[first + t, own] = [min(start, old[0]), max(end, old[1]), old[2] + 1, min(edits, old[3])]
                 if found:
