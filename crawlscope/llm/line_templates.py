@@ -31,12 +31,14 @@ def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
-def _tokens(line: Column) -> Column:
-    return F.split(F.regexp_replace(F.rtrim(line), "[0-9]+", "0"), " ")
+def _masked(text: Column) -> Column:
+    return F.regexp_replace(text, "[0-9]+", "0")
 
 
-def _leaf(tokens: Column) -> Column:
-    return F.xxhash64(F.size(tokens), *[F.get(tokens, F.lit(k)) for k in range(LEADING)])
+def _leaf(line: Column) -> Column:
+    """Hash of the token count and the leading tokens; null for a blank line."""
+    spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit("")))
+    return F.when(line != "", F.xxhash64(spaces, _masked(F.substring_index(line, " ", LEADING))))
 
 
 def _pieces(tokens: Column) -> Column:
@@ -63,21 +65,20 @@ def _recurring(rows: DataFrame, *keys: str, unlike: bool = True) -> DataFrame:
 def boilerplate_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     """Positions of boilerplate lines: ``text_hash`` of a text and an array ``dropped`` of line numbers from 0."""
     held = F.transform(
-        _lines(F.col(text)),
-        lambda line, i: F.transform(
-            F.array(_tokens(line)), lambda t: F.struct(i.alias("line"), _leaf(t).alias("leaf"), _pieces(t).alias("pieces"))
-        )[0],
+        F.transform(_lines(F.col(text)), F.rtrim),
+        lambda line, i: F.struct(i.alias("line"), _leaf(line).alias("leaf"), line.alias("body")),
     )
     leaves = docs.filter(F.col(text).rlike("[^ \t-\r]")).select(F.xxhash64(text).alias("text_hash"), held.alias("held"))
     least = F.array_sort(F.array_distinct(F.transform("held", lambda x: x["leaf"])))
-    rows = leaves.select("text_hash", F.slice(least, 1, 2).alias("least"), F.inline("held")).select(
-        "text_hash", "line", "leaf", "pieces",
+    rows = leaves.select("text_hash", F.slice(least, 1, 2).alias("least"), F.inline("held")).filter("leaf is not null").select(
+        "text_hash", "line", "leaf", "body",
         F.when(F.get("least", F.lit(0)) != F.col("leaf"), F.get("least", F.lit(0)))
         .otherwise(F.coalesce(F.get("least", F.lit(1)), F.lit(0))).alias("signature"),
     )
-    blank = F.xxhash64(F.lit(1), F.lit(""), F.lit(None).cast("string"), F.lit(None).cast("string"))
-    rows = rows.filter(F.col("leaf") != blank)
-    lines = stored(rows.join(_recurring(rows.select("leaf", "signature"), "leaf"), "leaf"), "line-leaves")
+    # Few lines are in recurring leaves; only those are cut into pieces.
+    recurring = rows.join(_recurring(rows.select("leaf", "signature"), "leaf"), "leaf")
+    pieces = F.transform(F.array(F.split(_masked(F.col("body")), " ")), _pieces)[0]
+    lines = stored(recurring.select("text_hash", "line", "leaf", "signature", pieces.alias("pieces")), "line-leaves")
 
     parts = lines.select("text_hash", "line", "leaf", "signature", F.posexplode("pieces").alias("place", "piece"))
     constant = _recurring(parts.filter(F.col("piece").isNotNull()), "leaf", "place", "piece", unlike=False)
