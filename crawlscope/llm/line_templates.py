@@ -69,11 +69,13 @@ def boilerplate_lines(docs: DataFrame, text: str = "text") -> DataFrame:
         lambda line, i: F.struct(i.alias("line"), _leaf(line).alias("leaf"), line.alias("body")),
     )
     leaves = docs.filter(F.col(text).rlike("[^ \t-\r]")).select(F.xxhash64(text).alias("text_hash"), held.alias("held"))
-    least = F.array_sort(F.array_distinct(F.transform("held", lambda x: x["leaf"])))
-    rows = leaves.select("text_hash", F.slice(least, 1, 2).alias("least"), F.inline("held")).filter("leaf is not null").select(
+    # The two smallest leaves of the text: the signature of a line is the first that is not its own.
+    known = F.transform("held", lambda x: x["leaf"])
+    leaves = leaves.withColumn("known", known).withColumn("least", F.array_min("known"))
+    leaves = leaves.withColumn("next", F.array_min(F.array_remove("known", F.col("least"))))
+    rows = leaves.select("text_hash", "least", "next", F.inline("held")).filter("leaf is not null").select(
         "text_hash", "line", "leaf", "body",
-        F.when(F.get("least", F.lit(0)) != F.col("leaf"), F.get("least", F.lit(0)))
-        .otherwise(F.coalesce(F.get("least", F.lit(1)), F.lit(0))).alias("signature"),
+        F.when(F.col("least") != F.col("leaf"), F.col("least")).otherwise(F.coalesce("next", F.lit(0))).alias("signature"),
     )
     # Few lines are in recurring leaves; only those are cut into pieces.
     recurring = rows.join(_recurring(rows.select("leaf", "signature"), "leaf"), "leaf")
