@@ -39,6 +39,8 @@ SMALL_GROUP = 12
 SMALL_REST = 128
 SHARD_BYTES = 64 << 20
 LEAST_SHARDS = 64
+# Words of 64 bits in the filter that rules out texts before they are shuffled.
+FILTER_WORDS = 1 << 20
 
 
 def _overlap(n: np.ndarray | int) -> np.ndarray | int:
@@ -135,6 +137,21 @@ def _candidates(texts: DataFrame, region: float, shards: int) -> DataFrame:
     return total.filter("shared >= need").select("node")
 
 
+def _likely_texts(texts: DataFrame, likely: DataFrame) -> DataFrame:
+    """The distinct texts whose ``node`` is in ``likely``.
+
+    A Bloom filter drops most others before the shuffle.  It has at most
+    ``FILTER_WORDS`` rows, so it can be broadcast whatever the number of
+    documents; the more it holds, the more texts pass it on to the exact join.
+    """
+    word = (F.col("node").bitwiseAND(F.lit(FILTER_WORDS - 1))).alias("word")
+    bits = F.expr("shiftleft(1L, cast(shiftright(node, 32) & 63 as int)) | shiftleft(1L, cast(shiftright(node, 40) & 63 as int))")
+    words = likely.groupBy(word).agg(F.bit_or(bits).alias("bits"))
+    passed = texts.withColumn("word", word).join(F.broadcast(words), "word").filter(F.col("bits").bitwiseAND(bits) == bits)
+    once = passed.select("node", "text").mapInArrow(_once, "node long, text string")
+    return once.join(likely, "node", "left_semi").dropDuplicates(["node"])
+
+
 def _index(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shingles of each document (node, text) as places to meet in; the ``keep`` rarest of them suffice."""
     for batch in rows:
@@ -239,9 +256,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     texts = rows.select("node", "text")
     likely = stored(_candidates(texts, REGION, shards), "copy-candidates")
-    once = texts.mapInArrow(_once, "node long, text string").join(likely.select("node"), "node", "left_semi")
-    likely_texts = stored(once.dropDuplicates(["node"]), "copy-texts")
-    core = likely_texts.join(_candidates(likely_texts, 1.0, shards), "node")
+    likely_texts = stored(_likely_texts(texts, likely), "copy-texts")
+    core = likely_texts.join(stored(_candidates(likely_texts, 1.0, shards), "copy-candidates"), "node")
     roots = _roots(stored(core, "copy-core"))
 
     joined = sized.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
