@@ -173,7 +173,7 @@ def matching_text_values(
     return exploded.join(values, _CAND, "left_semi").select(text_col).distinct()
 
 
-def flag_containing(
+def count_containing(
     texts: DataFrame,
     text_col: str,
     keep: list[str],
@@ -183,12 +183,12 @@ def flag_containing(
     profile: PatternProfile | None = None,
     broadcast_row_limit: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
-    """One row per text row with ``keep`` columns and ``flag``: does it contain any pattern?
+    """Number of text rows (``frequency``) per value of ``keep`` and ``flag``: does the text contain any pattern?
 
-    With a broadcastable pattern side each row's candidates are looked up
-    in the broadcast pattern set and OR-ed back together by a per-row
-    aggregate; the candidates of a row are generated in one task, so partial
-    aggregation leaves one small row per input row to shuffle.  Otherwise the
+    With a broadcastable pattern side the candidates of each text are looked
+    up in the broadcast pattern set and OR-ed back together by a digest of the
+    text.  Equal texts are combined before the shuffle, and a task that runs
+    again after a lost executor gives the same digests.  Otherwise the
     distinct matching texts are found with ``matching_text_values`` and
     joined back on the text.
     """
@@ -196,19 +196,19 @@ def flag_containing(
         profile = profile_patterns(patterns, pattern_col)
     if profile.rows > broadcast_row_limit:
         matched = matching_text_values(texts, text_col, patterns, pattern_col, profile, broadcast_row_limit)
-        marked = matched.withColumn(flag, F.lit(True))
-        return texts.join(marked, text_col, "left").select(*keep, F.coalesce(F.col(flag), F.lit(False)).alias(flag))
+        marked = texts.join(matched.withColumn("__hit", F.lit(True)), text_col, "left")
+        hit = F.coalesce("__hit", F.lit(False)).alias(flag)
+        return marked.groupBy(*keep, hit).agg(F.count(F.lit(1)).alias("frequency"))
     values = (
         patterns.filter(F.col(pattern_col).isNotNull())
         .select(F.col(pattern_col).alias(_CAND))
         .distinct()
         .withColumn("__hit", F.lit(True))
     )
-    rows = texts.select(F.monotonically_increasing_id().alias("__row"), *keep, F.col(text_col).alias("__text"))
-    exploded = rows.select("__row", *keep, F.explode_outer(candidates(F.col("__text"), profile)).alias(_CAND))
-    looked_up = exploded.join(F.broadcast(values), _CAND, "left")
-    return (
-        looked_up.groupBy("__row", *keep)
-        .agg(F.max(F.coalesce(F.col("__hit"), F.lit(False))).alias(flag))
-        .drop("__row")
+    rows = texts.select(*keep, F.xxhash64(text_col).alias("__digest"), F.col(text_col).alias("__text"))
+    exploded = rows.select(*keep, "__digest", F.posexplode_outer(candidates(F.col("__text"), profile)).alias("__pos", _CAND))
+    first = F.coalesce("__pos", F.lit(0)) == 0  # true once for each text row
+    by_text = exploded.join(F.broadcast(values), _CAND, "left").groupBy(*keep, "__digest").agg(
+        F.max(F.coalesce("__hit", F.lit(False))).alias(flag), F.count_if(first).alias("__rows")
     )
+    return by_text.groupBy(*keep, flag).agg(F.sum("__rows").alias("frequency"))

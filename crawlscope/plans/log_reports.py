@@ -26,7 +26,7 @@ from crawlscope.functions.logtext import (
 )
 from crawlscope.operators.containment import (
     containment_join,
-    flag_containing,
+    count_containing,
 )
 from crawlscope.operators.ranking import count_by, ranked_counts, top_k
 from crawlscope.sources.crawl_log import parse_log_lines
@@ -430,5 +430,5 @@ def watchlist_hits_by_day(logs: DataFrame, watchlist: DataFrame) -> DataFrame:
 def unwatched_repos(logs: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Repository keys of API rows whose message contains no watched URL."""
     rows = api_repo_rows(logs).select("operation_part", repo_key("operation_part").alias("repo"))
-    flagged = flag_containing(rows, "operation_part", ["repo"], watchlist, "url", flag="_watched")
-    return count_by(flagged.filter(~F.col("_watched")), ["repo"])
+    counts = count_containing(rows, "operation_part", ["repo"], watchlist, "url", flag="_watched")
+    return counts.filter(~F.col("_watched")).select("repo", "frequency")

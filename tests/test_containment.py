@@ -8,7 +8,7 @@ from collections import Counter
 from crawlscope.operators.containment import (
     BROADCAST_ROW_LIMIT,
     containment_join,
-    flag_containing,
+    count_containing,
     matching_text_values,
 )
 
@@ -74,12 +74,13 @@ def test_matching_text_values(spark):
     assert got == ["a http://x"]
 
 
-def test_flag_containing_both_paths(spark):
-    texts = [f"{U}/r1/x", f"{U}/r1/x", f"{U}/r2", "no url", "", None]
+def test_count_containing_both_paths(spark):
+    texts = [f"{U}/r1/x", f"{U}/r1/x", f"{U}/r2", f"{U}/r2 {U}/r1", f"{U}/r2", "no url", "", None, None]
     patterns = [f"{U}/r1", f"{U}/r1", None]
-    t = spark.createDataFrame([(i, x) for i, x in enumerate(texts)], "tid int, text string")
+    t = spark.createDataFrame([(k, i % 2, x) for k in (None, 1) for i, x in enumerate(texts)], "k int, odd int, text string")
     p = spark.createDataFrame([(x,) for x in patterns], "pat string")
-    want = sorted((i, x is not None and any(q in x for q in patterns if q is not None)) for i, x in enumerate(texts))
+    hits = [x is not None and any(q in x for q in patterns if q is not None) for x in texts]
+    want = Counter((k, i % 2, hit) for k in (None, 1) for i, hit in enumerate(hits))
     for limit in (BROADCAST_ROW_LIMIT, 0):
-        got = flag_containing(t, "text", ["tid"], p, "pat", "hit", broadcast_row_limit=limit).collect()
-        assert sorted((r["tid"], r["hit"]) for r in got) == want, limit
+        got = count_containing(t, "text", ["k", "odd"], p, "pat", "hit", broadcast_row_limit=limit).collect()
+        assert len(got) == len(want) and {(r["k"], r["odd"], r["hit"]): r["frequency"] for r in got} == want, limit
