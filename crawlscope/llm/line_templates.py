@@ -8,9 +8,14 @@ the line's template.  A template that recurs across unlike documents is
 boilerplate.
 
 Copies of one document share all their lines without any of them being
-boilerplate.  Each document therefore has a signature, the smallest leaf
-among its other lines, and a template counts as recurring only if it occurs
-with many different signatures.
+boilerplate.  A line therefore has signatures, the smallest leaves among its
+text's other lines under several orders.  Texts that share a signature may be
+copies, and only one of them leads.  A text that leads in half of the orders
+is unlike the others, and a template is boilerplate if enough such texts hold
+it, however many copies there are.  A footer of several lines is shared too,
+but it seldom gives the smallest leaf in most of the orders.  In a small group
+it may do so for a few texts; there, leading in a quarter of the orders is
+enough if most of the texts do.
 """
 
 from __future__ import annotations
@@ -23,8 +28,15 @@ from crawlscope.llm.storage import stored
 LEADING = 3
 PIECES = 8
 MIN_DOCUMENTS = 10
-MIN_UNLIKE = 0.3
+MIN_PARTLY = 0.7
 MIN_CONSTANT = 0.5
+ORDERS = 8
+
+
+def _masks() -> list[int]:
+    """Numbers to combine with a leaf by exclusive or: each order begins in another eighth of the leaves."""
+    mixed = [(k << 61) | (k * 0x9E3779B97F4A7C15 % 2**64 >> 3) for k in range(ORDERS)]
+    return [m - 2**64 if m >= 2**63 else m for m in mixed]
 
 
 def _lines(text: Column) -> Column:
@@ -52,14 +64,31 @@ def _pieces(tokens: Column) -> Column:
     return F.when(rest > 0, F.array(*runs)).otherwise(F.array(*[F.lit(None).cast("int")] * PIECES))
 
 
-def _recurring(rows: DataFrame, *keys: str, unlike: bool = True) -> DataFrame:
-    """Keys found in enough documents and, with ``unlike``, under enough different signatures."""
-    each = rows.groupBy(*keys, "signature").agg(F.count("*").alias("n"))
-    total = each.groupBy(*keys).agg(F.sum("n").alias("documents"), F.count("*").alias("signatures"))
-    enough = F.col("documents") >= MIN_DOCUMENTS
-    if unlike:
-        enough = enough & (F.col("signatures") >= F.greatest(F.lit(MIN_DOCUMENTS), F.col("documents") * MIN_UNLIKE))
-    return total.filter(enough).select(*keys)
+def _ordered(held: Column, mask: int) -> Column:
+    """The leaves of a text's lines, changed so that their natural order is the one that ``mask`` stands for."""
+    return F.transform(held, lambda x: x["leaf"].bitwiseXOR(F.lit(mask)))
+
+
+def _recurring(rows: DataFrame, *keys: str) -> DataFrame:
+    """Keys found in enough distinct texts."""
+    texts = rows.select(*keys, "text_hash").distinct().groupBy(*keys).agg(F.count("*").alias("texts"))
+    return texts.filter(F.col("texts") >= MIN_DOCUMENTS).select(*keys)
+
+
+def _boilerplate(rows: DataFrame, *keys: str) -> DataFrame:
+    """Keys found in enough texts that are unlike each other."""
+    # The text's own hash comes last, so that each text leads at least once and is counted.
+    signatures = F.concat("signatures", F.array("text_hash"))
+    each = rows.select(*keys, "text_hash", F.posexplode(signatures).alias("order", "signature"))
+    leaders = each.groupBy(*keys, "order", "signature").agg(F.min("text_hash").alias("text_hash"))
+    texts = leaders.groupBy(*keys, "text_hash").agg((F.count("*") - 1).alias("led"))
+    total = texts.groupBy(*keys).agg(
+        F.count("*").alias("texts"),
+        F.count_if(F.col("led") >= ORDERS / 2).alias("unlike"),
+        F.count_if(F.col("led") >= ORDERS / 4).alias("partly"),
+    )
+    share = F.col("partly") >= F.greatest(F.lit(MIN_DOCUMENTS), F.col("texts") * MIN_PARTLY)
+    return total.filter((F.col("unlike") >= MIN_DOCUMENTS) | share).select(*keys)
 
 
 def boilerplate_lines(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -69,32 +98,36 @@ def boilerplate_lines(docs: DataFrame, text: str = "text") -> DataFrame:
         lambda line, i: F.struct(i.alias("line"), _leaf(line).alias("leaf"), line.alias("body")),
     )
     leaves = docs.filter(F.col(text).rlike("[^ \t-\r]")).select(F.xxhash64(text).alias("text_hash"), held.alias("held"))
-    # The two smallest leaves of the text: the signature of a line is the first that is not its own.
-    known = F.transform("held", lambda x: x["leaf"])
-    leaves = leaves.withColumn("known", known).withColumn("least", F.array_min("known"))
-    leaves = leaves.withColumn("next", F.array_min(F.array_remove("known", F.col("least"))))
-    rows = leaves.select("text_hash", "least", "next", F.inline("held")).filter("leaf is not null").select(
-        "text_hash", "line", "leaf", "body",
-        F.when(F.col("least") != F.col("leaf"), F.col("least")).otherwise(F.coalesce("next", F.lit(0))).alias("signature"),
-    )
+    # The two smallest leaves of the text in each order: the signature of a line is the first that is not its own.
+    masks = _masks()
+    known = {f"known{k}": _ordered(F.col("held"), m) for k, m in enumerate(masks)}
+    leaves = leaves.withColumns(known).withColumns({f"least{k}": F.array_min(f"known{k}") for k in range(ORDERS)})
+    leaves = leaves.withColumns({f"next{k}": F.array_min(F.array_remove(f"known{k}", F.col(f"least{k}"))) for k in range(ORDERS)})
+    ends = [f"{end}{k}" for k in range(ORDERS) for end in ("least", "next")]
+    signatures = [
+        F.when(F.col(f"least{k}") != F.col("leaf").bitwiseXOR(F.lit(m)), F.col(f"least{k}")).otherwise(F.coalesce(f"next{k}", F.lit(0)))
+        for k, m in enumerate(masks)
+    ]
+    rows = leaves.select("text_hash", *ends, F.inline("held")).filter("leaf is not null")
+    rows = rows.select("text_hash", "line", "leaf", "body", F.array(*signatures).alias("signatures"))
     # Few lines are in recurring leaves; only those are cut into pieces.
-    recurring = rows.join(_recurring(rows.select("leaf", "signature"), "leaf"), "leaf")
+    recurring = rows.join(_recurring(rows, "leaf"), "leaf")
     pieces = F.transform(F.array(F.split(_masked(F.col("body")), " ")), _pieces)[0]
-    lines = stored(recurring.select("text_hash", "line", "leaf", "signature", pieces.alias("pieces")), "line-leaves")
+    lines = stored(recurring.select("text_hash", "line", "leaf", "signatures", pieces.alias("pieces")), "line-leaves")
 
-    parts = lines.select("text_hash", "line", "leaf", "signature", F.posexplode("pieces").alias("place", "piece"))
-    constant = _recurring(parts.filter(F.col("piece").isNotNull()), "leaf", "place", "piece", unlike=False)
+    parts = lines.select("text_hash", "line", "leaf", "signatures", F.posexplode("pieces").alias("place", "piece"))
+    constant = _recurring(parts.filter(F.col("piece").isNotNull()), "leaf", "place", "piece")
     marked = parts.join(constant.withColumn("constant", F.lit(True)), ["leaf", "place", "piece"], "left")
-    templates = marked.groupBy("text_hash", "line", "leaf", "signature").agg(
+    templates = marked.groupBy("text_hash", "line", "leaf", "signatures").agg(
         F.array_sort(F.collect_set(F.when(F.col("constant"), F.struct("place", "piece")))).alias("constants"),
         # Copies of a text meet here, so places are counted once.
         F.size(F.collect_set(F.when(F.col("piece").isNotNull(), F.col("place")))).alias("filled"),
     )
     templates = templates.filter(F.size("constants") >= MIN_CONSTANT * F.col("filled"))
     templates = stored(
-        templates.select("text_hash", "line", "signature", F.xxhash64("leaf", "constants").alias("template")), "line-templates"
+        templates.select("text_hash", "line", "signatures", F.xxhash64("leaf", "constants").alias("template")), "line-templates"
     )
-    dropped = templates.join(_recurring(templates, "template"), "template")
+    dropped = templates.join(_boilerplate(templates, "template"), "template")
     return dropped.groupBy("text_hash").agg(F.collect_set("line").alias("dropped"))
 
 
