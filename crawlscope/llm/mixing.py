@@ -65,21 +65,23 @@ def leaf_budgets(
 def mixed(
     docs: DataFrame, levels: Sequence[str] = ("domain", "lang", "source"), total: Column | None = None,
     weights: Mapping[str, Mapping[str, float]] | None = None, max_epochs: int = 4, seed: int = 17, text: str = "text",
+    key: str = "doc_id",
 ) -> DataFrame:
     """The selected documents with ``copies``, how often each is read.
 
     A token is a word (a run without spaces).  ``total`` defaults to half of
     all tokens.  The last epoch of a leaf ends with the document that reaches
-    the budget.  Equal texts of a leaf have equal places, so they are chosen
-    together.  Null level values are a branch of their own; texts without
-    words are never chosen.  A column already named ``copies`` is replaced.
+    the budget.  Documents have their places by ``key`` and text, so a leaf can
+    end among copies; only rows equal in both are chosen together.  Null level
+    values are a branch of their own; texts without words are never chosen.  A
+    column already named ``copies`` is replaced.
     """
     total = F.col("tokens") * 0.5 if total is None else total
     leaf = [f"__level{k}" for k in range(len(levels))]
     named = {key: {f"={v}": w for v, w in (weights or {}).get(level, {}).items()} for level, key in zip(levels, leaf)}
     words = F.filter(F.split(F.coalesce(F.col(text), F.lit("")), r"[ \t-\r]+"), lambda w: w != "")
     branch = [F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("null")).alias(k) for c, k in zip(levels, leaf)]
-    slim = docs.select(*branch, F.xxhash64(text).alias("id"), F.size(words).cast("long").alias("tokens"))
+    slim = docs.select(*branch, F.xxhash64(key, text).alias("id"), F.size(words).cast("long").alias("tokens"))
     slim = stored(slim.filter("tokens > 0"), "mixing-sizes")
     sizes = slim.groupBy(*leaf).agg(F.sum("tokens").alias("tokens"))
     epochs = F.floor(F.col("budget") / F.col("tokens"))
@@ -100,7 +102,7 @@ def mixed(
     cuts = last.filter("before < left").groupBy(*leaf).agg(F.max("spot").alias("cut"))
     rule = plan.join(cuts, leaf, "left").select(*leaf, "epochs", "cut")
 
-    rows = docs.select(F.struct("*").alias("__row"), *branch, F.xxhash64(text).alias("id"))
+    rows = docs.select(F.struct("*").alias("__row"), *branch, F.xxhash64(key, text).alias("id"))
     rows = rows.filter(F.col("__row")[text].rlike(r"[^ \t-\r]")).join(rule, leaf)
     copies = (F.col("epochs") + F.coalesce(spot <= F.col("cut"), F.lit(False)).cast("int")).cast("int")
     return rows.withColumn("copies", copies).filter("copies > 0").select(
