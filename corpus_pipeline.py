@@ -14,6 +14,12 @@ from crawlscope.llm import contamination, jobs, line_templates, mixing, near_dup
 from crawlscope.llm.storage import stored
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row_key``, made of id and text: ids may repeat or be missing.  Missing ids come last in order."""
+    number = F.coalesce("doc_id", F.lit(0)).alias("number")
+    return docs.withColumn("row_key", F.struct(F.col("doc_id").isNull().alias("missing"), number, F.xxhash64("text").alias("digest")))
+
+
 def quality_filter(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that break a quality rule."""
     return quality_rules.kept_documents(docs)
@@ -28,18 +34,20 @@ def line_deduplication(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 def near_deduplication(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates, the one with the smallest id.
 
-    Rows without an id stay; of equal rows, one stays.
+    Rows without an id come last in that order.  Of rows with equal id and
+    text, one stays.
     """
-    groups = near_duplicates.near_duplicates(docs).filter("doc_id != component_id").select("doc_id").distinct()
-    once = docs.filter("doc_id is not null").dropDuplicates(["doc_id"])
-    return once.join(groups, "doc_id", "left_anti").select(*docs.columns).unionAll(docs.filter("doc_id is null"))
+    keyed = _keyed(docs)
+    copies = near_duplicates.near_duplicates(keyed, "row_key").filter("row_key != component_id").select("row_key").distinct()
+    return keyed.dropDuplicates(["row_key"]).join(copies, "row_key", "left_anti").select(*docs.columns)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold passages of the benchmark."""
     benchmark = spark.read.parquet(table_path(data_dir, "benchmark"))
-    leaks = contamination.benchmark_passages(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    keyed = _keyed(docs)
+    leaks = contamination.benchmark_passages(keyed, benchmark, "row_key").select("row_key").distinct()
+    return keyed.join(leaks, "row_key", "left_anti").select(*docs.columns)
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
