@@ -23,6 +23,10 @@ RECOMMENDED_CONF = {
 }
 
 
+# Temporary folders of local sessions, by application id: a running session takes no new checkpoint setting.
+_local_roots: dict[str, str] = {}
+
+
 def build_session(master: str | None = None, app_name: str = "crawlscope", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the recommended settings applied."""
     builder = SparkSession.builder.appName(app_name)
@@ -44,8 +48,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root and spark.sparkContext.master.startswith("local") and "cluster" not in spark.sparkContext.master:
-        root = tempfile.mkdtemp(prefix="crawlscope-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        app = spark.sparkContext.applicationId
+        if app not in _local_roots:
+            _local_roots[app] = tempfile.mkdtemp(prefix="crawlscope-")
+        root = _local_roots[app]
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "

@@ -10,7 +10,7 @@ from crawlscope.sources.crawl_log import ingest_logs
 from crawlscope.sources.watchlist import type_watchlist
 from crawlscope.streaming import jobs
 
-from conftest import data_dir
+from landed import data_dir
 
 
 def _as_folders(spark, tmp_path):

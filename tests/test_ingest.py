@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from conftest import data_dir
+from landed import data_dir
 
 from crawlscope.functions.logtext import access_key, hour_of_day, repo_key
 from crawlscope.plans import jobs

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import data_dir
+from landed import data_dir
 from oracle import assert_same
 
 from crawlscope.plans import jobs

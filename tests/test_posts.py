@@ -7,7 +7,7 @@ import hashlib
 import random
 
 import pytest
-from conftest import data_dir
+from landed import data_dir
 from pyspark.sql import functions as F
 
 from crawlscope.plans import jobs

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from conftest import data_dir
+from landed import data_dir
 
 from crawlscope.plans import jobs, store_jobs
 from crawlscope.plans import log_reports as R

@@ -6,7 +6,7 @@ import os
 import shutil
 
 import pytest
-from conftest import data_dir
+from landed import data_dir
 
 from crawlscope.plans import jobs
 from crawlscope.plans import post_reports as P
