@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crawlscope.config import table_path
 from crawlscope.llm import (
-    contamination, line_templates, mixing, near_duplicates, personal_data, quality_model, quality_rules, repeated_passages, token_counts, toxicity,
+    contamination, filter_audit, line_templates, mixing, near_duplicates, personal_data, quality_model, quality_rules, repeated_passages, token_counts, toxicity,
 )
 
 
@@ -95,3 +95,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     counts = [F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
     return found.select("doc_id", *counts[:-1], F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"), counts[-1])
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove per language, in every order of applying them."""
+    cells = filter_audit.failure_cells(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+    return filter_audit.interactions(cells)
