@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crawlscope.config import table_path
 from crawlscope.llm import (
-    contamination, filter_audit, line_templates, mixing, near_duplicates, personal_data, quality_model, quality_rules, repeated_passages, token_counts, toxicity,
+    contamination, filter_audit, language_id, line_templates, mixing, near_duplicates, personal_data, quality_model, quality_rules, repeated_passages, token_counts, toxicity,
 )
 
 
@@ -101,3 +101,11 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What five quality filters remove per language, in every order of applying them."""
     cells = filter_audit.failure_cells(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
     return filter_audit.interactions(cells)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document; a quarter of the ids is never used for learning."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 4 == 2
+    docs = _table(spark, data_dir, "documents")
+    found = language_id.languages(docs, language_id.fit_languages(docs.filter(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
