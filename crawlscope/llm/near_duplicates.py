@@ -4,20 +4,21 @@ Two documents link when their sets of five-word shingles have a Jaccard
 similarity of at least 0.75.  A document of ``n`` shingles then has at most
 ``p - 1 = n - ceil(0.75 n)`` shingles that its partner lacks.
 
-*Prefixes with several matches.*  All shingles are put in one order, that of
-their hashes.  A prefix of ``p - 1 + l`` shingles holds at least ``l`` that
-the partner has too.  A first pass takes the prefix below a fixed hash from
-every document and keeps those with enough shared shingles.  These are the
-costly ones, so their prefix is lengthened to the whole set, with as many
-more matches required.  Little but real copies remains.
-
-*Hubs instead of all pairs.*  The remaining documents meet in groups by a
-shared prefix shingle.  In a large group, every member is compared only with
-the hub, the member that shares most shingles with the others.  Two members that link
-with each other, but not both with the hub, share a shingle that the hub
-lacks (or one of them is smaller than the hub).  They meet again in a group
-made by that shingle.  So no link between components is lost, and a group of
-``k`` copies costs about ``k`` comparisons.
+*Which documents can have a partner.*  In any one order of all shingles, a
+prefix of ``p - 1 + l`` shingles holds at least ``l`` that the partner has too.
+A first pass takes the shingles below a fixed hash from every document, a
+second one all shingles of those that pass.  Little but real copies remains.
+
+*Prefixes with several matches.*  The rest is indexed by its rarest shingles.
+Each document chooses ``l`` by cost: a longer prefix means more index entries
+to read, but two documents must then share more of them before their whole
+sets are compared.
+
+*Groups.*  Documents with a common prefix shingle meet at the hub of that
+shingle, the one among them that shares most with others.  Copies of one text
+have one or a few hubs between them, so each text travels a few times, not once
+per partner.  Large groups are dealt to tasks in blocks, every two blocks
+meeting once, so that no task holds more than two of them.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlscope.llm.components import components
@@ -34,9 +35,12 @@ from crawlscope.llm.storage import stored
 from crawlscope.llm.textbytes import chunks, shingles
 
 REGION = 0.35
-# Groups up to this size are compared pair by pair: at first, and once most copies are known to be connected.
-SMALL_GROUP = 12
-SMALL_REST = 128
+# What comparing two whole sets costs, in index entries read.
+COMPARISON = 8
+MATCHES = np.array([1, 2, 4, 8, 16, 32])
+# A block of a large group holds about this many documents, or this many shingles if that is less.
+BLOCK_DOCUMENTS = 1024
+BLOCK_SHINGLES = 2_000_000
 SHARD_BYTES = 64 << 20
 LEAST_SHARDS = 64
 # Words of 64 bits in the filter that rules out texts before they are shuffled.
@@ -153,85 +157,126 @@ def _likely_texts(texts: DataFrame, likely: DataFrame) -> DataFrame:
 
 
 def _index(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingles of each document (node, text) as places to meet in; the ``keep`` rarest of them suffice."""
+    """A row for every shingle of each document (node, text), with the size of its set."""
     for batch in rows:
         sets = list(_sets(batch.column(1)))
         size = np.array([len(s) for s in sets], np.int64)
         own = np.repeat(np.arange(len(sets)), size)
         grams = np.concatenate(sets or [np.zeros(0, np.uint64)])
-        columns = (grams.view(np.int64), batch.column(0).to_numpy()[own], size[own], (size - _overlap(size) + 1)[own])
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["place", "node", "n", "keep"])
+        columns = (grams.view(np.int64), batch.column(0).to_numpy()[own], size[own].astype(np.int32))
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["gram", "node", "n"])
 
 
-def _compared(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare pairs (a, b, wide, least, text_a, text_b).
+def _chosen_matches(often: np.ndarray, n: int) -> tuple[int, int]:
+    """Matches to ask for, and the prefix length for them, of a set of ``n`` whose shared shingles are ``often`` used.
 
-    ``rest`` holds the shingles of a that b lacks, where a large group needs them.
+    ``often`` is in ascending order; the shingles that no other document has come before it.
     """
+    first = len(often) - _overlap(n)  # prefix length, less the matches asked for
+    matches = MATCHES[first + MATCHES <= len(often)]
+    entries = np.cumsum(often)[first + matches - 1]
+    # At most entries / matches documents can share that many.
+    best = int(np.argmin(entries + COMPARISON * entries / matches))
+    return int(matches[best]), int(first + matches[best])
+
+
+def _prefix(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The prefix of each document (node, n, shared: how often each shingle is used, and its hash)."""
     for batch in rows:
-        wide, least = batch.column(2).to_numpy(zero_copy_only=False), batch.column(3).to_numpy()
-        linked, small, rest, sizes, keep = [], [], [], [], []
-        for k, (a, b) in enumerate(zip(_sets(batch.column(4)), _sets(batch.column(5)))):
-            both = len(np.intersect1d(a, b, assume_unique=True))
-            link = 4 * both >= 3 * (len(a) + len(b) - both)
-            linked.append(link)
-            # Two members that share nothing outside the hub can link only if one is smaller than the hub.
-            small.append(bool(wide[k]) and (len(a) < len(b) or not link) and 7 * both >= 3 * (len(a) + least[k]))
-            rest.append(np.setdiff1d(a, b, assume_unique=True).view(np.int64) if wide[k] else None)
-            sizes.append(len(a))
-            # Shingles outside the hub that any partner of an unlinked member has too.
-            more = 1 if link else max(1, -(-3 * (len(a) + int(least[k])) // 7) - both)
-            keep.append(len(a) - both - more + 1)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.array(linked, pa.bool_()), pa.array(small, pa.bool_()), pa.array(sizes, pa.int64()), pa.array(keep, pa.int64()), pa.array(rest, pa.list_(pa.int64()))],
-            ["a", "b", "linked", "small", "n", "keep", "rest"],
-        )
+        matches, prefixes, ties = [], [], []
+        for n, shared in zip(batch.column(1).to_pylist(), batch.column(2)):
+            often, gram = (shared.values.field(k).to_numpy() for k in (0, 1))
+            ties.append(int(often.sum()))
+            if len(often) < _overlap(n):
+                matches.append(0)
+                prefixes.append(gram[:0])
+                continue
+            order = np.lexsort((gram, often))
+            need, length = _chosen_matches(often[order], n)
+            matches.append(need)
+            prefixes.append(gram[order[:length]])
+        arrays = [batch.column(0), batch.column(1), pa.array(matches, pa.int32()), pa.array(ties, pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))]
+        yield pa.RecordBatch.from_arrays(arrays, ["node", "n", "matches", "ties", "prefix"])
+
+
+def _common(sets: list[np.ndarray]) -> np.ndarray:
+    """How many values every two of the sets have in common."""
+    k = len(sets)
+    own = np.repeat(np.arange(k), [len(s) for s in sets])
+    _, value, often = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    order = np.argsort(value, kind="stable")
+    own, often = own[order], often[value[order]]
+    out = np.zeros((k, k), np.float32)
+    # Frequent values by matrix products, rare ones pair by pair.
+    dense = often * 16 > k
+    members = own[dense & (often > 1)]
+    _, column = np.unique(value[order][dense & (often > 1)], return_inverse=True)
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, 2048):
+        part = slice(*np.searchsorted(column, [first, first + 2048]))
+        has = np.zeros((k, 2048), np.float32)
+        has[members[part], column[part] - first] = 1
+        out += has @ has.T
+    for size in np.unique(often[~dense & (often > 1)]):
+        members = own[~dense & (often == size)].reshape(-1, size)
+        for some in np.array_split(members, len(members) * size * size // 4_000_000 + 1):
+            pairs = some[:, :, None] * k + some[:, None, :]
+            out += np.bincount(pairs.ravel(), minlength=k * k).reshape(k, k)
+    return out
+
+
+def _group_links(table: pa.Table) -> pa.Table:
+    """Links between the documents of a group (node, n, matches, prefix, text), as one of each component to the others."""
+    table = table.combine_chunks()
+    node, n, matches = (table[c].to_numpy() for c in ("node", "n", "matches"))
+    met = _common([p.values.to_numpy() for p in table["prefix"]])
+    likely = (met >= np.minimum.outer(matches, matches)) & (4 * np.minimum.outer(n, n) >= 3 * np.maximum.outer(n, n))
+    np.fill_diagonal(likely, False)
+    some = np.flatnonzero(likely.any(1))
+    if not len(some):
+        return pa.table({"a": node[:0], "b": node[:0]})
+    texts = table["text"].combine_chunks().take(pa.array(some))
+    both = _common(list(_sets(texts)))
+    node, n = node[some], n[some]
+    linked = likely[np.ix_(some, some)] & (7 * both >= 3 * np.add.outer(n, n))
+    np.fill_diagonal(linked, True)
+    root = np.arange(len(some))
+    while True:
+        least = np.where(linked, root, len(some)).min(1)
+        least = np.minimum(least, least[least])
+        if np.array_equal(least, root):
+            break
+        root = least
+    far = root != np.arange(len(some))
+    return pa.table({"a": node[far], "b": node[root[far]]})
+
+
+def _groups(prefixes: DataFrame) -> DataFrame:
+    """``node``, and the group in which it meets others: a hub and two of the hub's blocks."""
+    entries = prefixes.select("node", "n", "ties", F.explode("prefix").alias("gram"))
+    hubs = entries.groupBy("gram").agg(F.max(F.struct("ties", "node")).alias("hub"), F.count("*").alias("many"))
+    hubs = hubs.filter("many > 1").select("gram", F.col("hub.node").alias("hub"))
+    members = entries.join(hubs, "gram").select("hub", "node", "n").distinct()
+    size = F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("n") / BLOCK_SHINGLES)
+    blocks = members.groupBy("hub").agg(F.ceil(size).cast("int").alias("blocks"), F.count("*").alias("many")).filter("many > 1")
+    members = members.join(blocks, "hub").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    other = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
+        F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("own"))
+    )
+    members = members.withColumn("other", F.explode(other))
+    return members.select("node", "hub", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
 
 
 def _roots(texts: DataFrame) -> DataFrame:
     """``node`` and ``root`` of the components that all links between ``texts`` (node, text) make."""
-    groups = texts.select("node", "text").mapInArrow(_index, "place long, node long, n long, keep long")
-    groups = groups.withColumns({"known": F.col("node"), "scope": F.lit(0).cast("long")})
-    stars = None
-    while True:
-        inside = Window.partitionBy("place")
-        # The same order for all members of a scope: rare shingles first.
-        rare = Window.partitionBy("scope", "node").orderBy("size", "place")
-        met = groups.withColumn("size", F.count("*").over(inside)).withColumn("rank", F.row_number().over(rare))
-        met = met.filter("rank <= keep").withColumns({
-            "size": F.count("*").over(inside), "least": F.min("n").over(inside),
-            "open": F.min("known").over(inside) != F.max("known").over(inside),
-        })
-        ties = F.sum("size").over(Window.partitionBy("scope", "node"))
-        met = met.filter("open").withColumn("ties", ties).withColumn("hub", F.max(F.struct("ties", "node")).over(inside)["node"])
-        met = stored(met, "copy-groups")
-        wide = F.col("size") > (SMALL_GROUP if stars is None else SMALL_REST)
-        to_hub = met.filter(wide & (F.col("node") != F.col("hub"))).groupBy(F.col("node").alias("a"), F.col("hub").alias("b")).agg(F.min("least").alias("least"))
-        few = met.filter(~wide)
-        other = few.select("place", F.col("node").alias("b"), F.col("n").alias("m"), F.col("known").alias("other"))
-        near = (F.col("node") < F.col("b")) & (F.col("known") != F.col("other")) & (4 * F.least("n", "m") >= 3 * F.greatest("n", "m"))
-        direct = few.join(other, "place").filter(near).select(F.col("node").alias("a"), "b").distinct()
-        pairs = to_hub.select("a", "b", "least", F.lit(True).alias("wide")).unionByName(direct.withColumns({"wide": F.lit(False), "least": F.lit(0).cast("long")}))
-        left = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
-        right = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
-        both = pairs.join(left, "a").join(right, "b").select("a", "b", "wide", "least", "text_a", "text_b")
-        compared = stored(
-            both.mapInArrow(_compared, "a long, b long, linked boolean, small boolean, n long, keep long, rest array<long>"), "copy-pairs"
-        )
-        links = compared.filter("linked").select("a", "b")
-        stars = components(links if stars is None else links.unionAll(stars.select(F.col("node").alias("a"), F.col("root").alias("b"))))
-        again = compared.filter("rest is not null")
-        if again.isEmpty():
-            return stars
-        # Members known to be connected share a value of "known"; hubs and groups of one value are settled.
-        again = again.withColumnRenamed("a", "node").join(stars, "node", "left")
-        again = again.withColumn("known", F.coalesce("root", "node"))
-        unsettled = again.groupBy("b").agg(F.min("known").alias("low"), F.max("known").alias("high")).filter("low != high")
-        again = again.join(unsettled.select("b"), "b", "left_semi")
-        columns = ["node", "n", "known"]
-        outside = again.select("b", "keep", *columns, F.explode("rest").alias("t")).select(F.xxhash64("b", "t").alias("place"), *columns, "keep", F.col("b").alias("scope"))
-        alone = F.xxhash64("b")  # a scope of its own, with one place
-        groups = outside.unionByName(again.filter("small").select(alone.alias("place"), *columns, F.lit(1).cast("long").alias("keep"), alone.alias("scope")))
+    entries = texts.select("node", "text").mapInArrow(_index, "gram long, node long, n int")
+    often = entries.groupBy("gram").agg(F.count("*").alias("often")).filter("often > 1")
+    shared = entries.join(often, "gram").groupBy("node").agg(F.first("n").alias("n"), F.collect_list(F.struct("often", "gram")).alias("shared"))
+    prefixes = shared.mapInArrow(_prefix, "node long, n int, matches int, ties long, prefix array<long>").filter("matches > 0")
+    prefixes = stored(prefixes, "copy-prefixes")
+    groups = stored(_groups(prefixes), "copy-groups")
+    full = prefixes.drop("ties").join(texts.select("node", "text"), "node")
+    met = groups.join(full, "node").groupBy("hub", "low", "high")
+    return components(stored(met.applyInArrow(_group_links, "a long, b long"), "copy-links"))
 
 
 def _sizes(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
