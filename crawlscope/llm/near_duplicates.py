@@ -39,8 +39,8 @@ REGION = 0.35
 COMPARISON = 8
 MATCHES = np.array([1, 2, 4, 8, 16, 32])
 # A block of a large group holds about this many documents, or this many shingles if that is less.
-BLOCK_DOCUMENTS = 1024
-BLOCK_SHINGLES = 2_000_000
+BLOCK_DOCUMENTS = 512
+BLOCK_SHINGLES = 500_000
 SHARD_BYTES = 64 << 20
 LEAST_SHARDS = 64
 # Words of 64 bits in the filter that rules out texts before they are shuffled.
@@ -60,6 +60,12 @@ def _sets(column: pa.Array) -> Iterator[np.ndarray]:
             yield np.unique(hashes[begins[k] : begins[k + 1]])
 
 
+def _pieces(rows: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows, at most ``size`` at a time."""
+    for batch in rows:
+        yield from (batch.slice(k, size) for k in range(0, len(batch), size))
+
+
 def _once(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Drop rows (node, text, ...) whose node the task has passed on before."""
     seen = np.zeros(0, np.int64)
@@ -81,7 +87,7 @@ def _prefixes(region: float, shards: int) -> Callable[[Iterator[pa.RecordBatch]]
     limit = np.uint64(min(int(region * 2**64), 2**64 - 1))
 
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _once(rows):
+        for batch in _pieces(_once(rows), 2500):
             nodes = batch.column(0).to_numpy()
             sets = list(_sets(batch.column(1)))
             size = np.array([len(s) for s in sets], np.int64)
@@ -158,7 +164,7 @@ def _likely_texts(texts: DataFrame, likely: DataFrame) -> DataFrame:
 
 def _index(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for every shingle of each document (node, text), with the size of its set."""
-    for batch in rows:
+    for batch in _pieces(rows, 500):
         sets = list(_sets(batch.column(1)))
         size = np.array([len(s) for s in sets], np.int64)
         own = np.repeat(np.arange(len(sets)), size)
