@@ -11,15 +11,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crawlscope.config import table_path
+from crawlscope.config import new_work_dir, table_path
 from crawlscope.plans import log_reports as R
 from crawlscope.plans import metric_reports as M
 from crawlscope.plans import post_reports as P
+from crawlscope.plans import upkeep_reports as U
 from crawlscope.sources.crawl_log import ingest_logs as _ingest
-from crawlscope.sources.crawl_log import read_crawl_log
-from crawlscope.sources.crawl_log import rejected_lines as _rejected
+from crawlscope.sources.crawl_log import read_crawl_log, read_log_table, read_quarantine, write_ingested
 from crawlscope.sources.crawl_log import scan_log_text as _scan_text
-from crawlscope.sources.metric_feed import read_metric_feed
+from crawlscope.sources.metric_feed import read_metric_feed, read_monitor_intake
 from crawlscope.sources.posts import read_posts
 from crawlscope.sources.watchlist import read_watchlist
 
@@ -45,16 +45,26 @@ def scan_log_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scan_text(crawl_lines(spark, data_dir))
 
 
-def ingest_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return crawl_logs(spark, data_dir)
+def _ingested(spark: SparkSession, data_dir: str, strict: bool, path: str | None) -> str:
+    """Store the log table and the quarantine under ``path``, or in a fresh work folder; returns where they are."""
+    path = path or new_work_dir(spark, "ingest")
+    write_ingested(crawl_lines(spark, data_dir), path, strict)
+    return path
 
 
-def ingest_logs_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    return crawl_logs(spark, data_dir, strict=True)
+def ingest_logs(spark: SparkSession, data_dir: str, strict: bool = False, path: str | None = None) -> DataFrame:
+    """Write the log table and the quarantine in one pass; returns the stored log table."""
+    return read_log_table(spark, _ingested(spark, data_dir, strict, path))
 
 
-def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _rejected(crawl_lines(spark, data_dir))
+def ingest_logs_strict(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Like ``ingest_logs``, with the checks of the relational schema."""
+    return ingest_logs(spark, data_dir, True, path)
+
+
+def rejected_lines(spark: SparkSession, data_dir: str, strict: bool = False, path: str | None = None) -> DataFrame:
+    """Write the log table and the quarantine in one pass; returns the stored quarantine."""
+    return read_quarantine(spark, _ingested(spark, data_dir, strict, path))
 
 
 def scan_watchlist_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -298,3 +308,25 @@ def metrics_json_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.latest_metrics(metric_points(spark, data_dir))
+
+
+def monitor_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each published point was behind the newest post it counts."""
+    return U.monitor_lag(metric_points(spark, data_dir), read_monitor_intake(spark, table_path(data_dir, "monitor_intake")))
+
+
+# --- upkeep of the crawl ---------------------------------------------------------------
+
+def refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The URLs to ask for again: nothing but failures since their last success."""
+    return U.refetch_list(crawl_logs(spark, data_dir))
+
+
+def landed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each landed log file is complete."""
+    return U.landed_file_audit(crawl_lines(spark, data_dir))
+
+
+def fork_family_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """API requests spent on each family of forked repositories."""
+    return U.fork_family_traffic(crawl_logs(spark, data_dir), watchlist(spark, data_dir))

@@ -13,7 +13,7 @@ a large share of the rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlscope.functions.logtext import (
@@ -321,6 +321,12 @@ def late_lines_by_file_hour(lines: DataFrame) -> DataFrame:
     )
 
 
+def line_time(timestamp: str) -> Column:
+    """The time that the first 19 characters spell, its zone left aside; null if they don't."""
+    head = F.col(timestamp).substr(1, 19)
+    return F.when(head.rlike(_LINE_TIME), F.replace(head, F.lit("T"), F.lit(" ")).try_cast("timestamp_ntz"))
+
+
 def downloader_activity_span(logs: DataFrame) -> DataFrame:
     """Per downloader and date text: first and last readable line time and the row count.
 
@@ -329,10 +335,9 @@ def downloader_activity_span(logs: DataFrame) -> DataFrame:
     read still count in ``rows`` but not in the span.  A crawler that stalls
     shows a short span or a missing date.
     """
-    head = F.col("timestamp").substr(1, 19)
-    line_time = F.when(head.rlike(_LINE_TIME), F.replace(head, F.lit("T"), F.lit(" ")).try_cast("timestamp_ntz"))
+    at = line_time("timestamp")
     return logs.groupBy("downloader_id", log_date("timestamp").alias("date")).agg(
-        F.min(line_time).alias("first_seen"), F.max(line_time).alias("last_seen"), F.count(F.lit(1)).alias("rows")
+        F.min(at).alias("first_seen"), F.max(at).alias("last_seen"), F.count(F.lit(1)).alias("rows")
     )
 
 

@@ -323,3 +323,28 @@ FAILURE_STATUS_CODES_SQL = _with(
        count(*) AS frequency
 FROM logs WHERE retrieval_stage = 'api_client' AND contains(operation_part, 'Failed') GROUP BY 1, 2"""
 )
+
+REFETCH_LIST_SQL = _with("""
+SELECT url, count(*) AS failures, min(second) AS first_failed_at, max(second) AS last_failed_at
+FROM (
+  SELECT *, max(CASE WHEN NOT failed THEN second END) OVER (PARTITION BY url) AS success
+  FROM (
+    SELECT split_part(substr(operation_part, instr(operation_part, 'URL: ') + 5), ', ', 1) AS url,
+           contains(operation_part, 'Failed') AS failed,
+           CASE WHEN regexp_matches(substr("timestamp", 1, 19), '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$')
+                THEN TRY_CAST(replace(substr("timestamp", 1, 19), 'T', ' ') AS TIMESTAMP) END AS second
+    FROM logs WHERE retrieval_stage = 'api_client' AND contains(operation_part, 'URL: ')
+  ) r WHERE second IS NOT NULL
+) s WHERE failed AND (success IS NULL OR second > success)
+GROUP BY url
+""")
+
+LANDED_FILE_AUDIT_SQL = _with("""
+SELECT file_name, max(line_no) AS last_line,
+       CAST(sum(CASE WHEN reason IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS kept,
+       CAST(sum(CASE WHEN reason IS NULL THEN 0 ELSE 1 END) AS BIGINT) AS rejected,
+       CAST(sum(copies - 1) AS BIGINT) AS extra_copies,
+       CAST(greatest(max(line_no), 0) - sum(CASE WHEN line_no >= 1 THEN 1 ELSE 0 END) AS BIGINT) AS missing
+FROM (SELECT file_name, line_no, min(reason) AS reason, count(*) AS copies FROM checked GROUP BY file_name, line_no) l
+GROUP BY file_name
+""")

@@ -65,6 +65,13 @@ METRIC_FEED = T.StructType([
     T.StructField("data", T.StringType()),
 ])
 
+# Posts that each monitor counted, in its own order.
+MONITOR_INTAKE = T.StructType([
+    T.StructField("channel", T.StringType()),
+    T.StructField("position", T.LongType()),
+    T.StructField("received_at", T.TimestampType()),
+])
+
 # A decoded monitor point.
 METRIC_POINT = T.StructType([
     T.StructField("channel", T.StringType()),

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from crawlscope.functions.logtext import (
     DOWNLOADER_WIDTH,
@@ -25,7 +26,10 @@ from crawlscope.functions.logtext import (
     STAGE_SEP,
     TIMESTAMP_WIDTH,
 )
-from crawlscope.schemas import CRAWL_LOG, LOG_COLUMNS
+from crawlscope.schemas import CRAWL_LOG, LOG, LOG_COLUMNS, REJECTED
+
+LOG_PART = "log"
+QUARANTINE_PART = "quarantine"
 
 
 def read_crawl_log(spark: SparkSession, path: str) -> DataFrame:
@@ -123,17 +127,28 @@ def rejected_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
-def write_ingested(lines: DataFrame, log_path: str, quarantine_path: str, strict: bool = False) -> None:
-    """Parse once and store both the log table and the quarantine.
-
-    The parse is materialised once per write; each output is a plain
-    Parquet table that reports read with column pruning afterwards.
-    """
+def write_ingested(lines: DataFrame, path: str, strict: bool = False) -> None:
+    """Parse each line once and store it under ``path``: in the log table or, with its reason, in the quarantine."""
     parsed = parse_log_lines(lines, strict)
-    parsed.filter(F.col("reject_reason").isNull()).select(*LOG_COLUMNS).write.mode("overwrite").parquet(log_path)
-    (
-        parsed.filter(F.col("reject_reason").isNotNull())
-        .select("file_name", "line_no", "value", F.col("reject_reason").alias("reason"))
-        .write.mode("overwrite")
-        .parquet(quarantine_path)
+    kept = F.col("reject_reason").isNull()
+    refused = ["file_name", "line_no", "value"]
+    routed = parsed.select(
+        *[F.when(kept, F.col(c)).alias(c) for c in LOG_COLUMNS], *[F.when(~kept, F.col(c)).alias(c) for c in refused],
+        F.col("reject_reason").alias("reason"), F.when(kept, LOG_PART).otherwise(QUARANTINE_PART).alias("part"),
     )
+    routed.write.partitionBy("part").parquet(path)
+
+
+def _read_part(spark: SparkSession, path: str, part: str, columns: StructType) -> DataFrame:
+    schema = StructType([*columns, StructField("part", StringType())])
+    return spark.read.schema(schema).parquet(path).filter(F.col("part") == part).drop("part")
+
+
+def read_log_table(spark: SparkSession, path: str) -> DataFrame:
+    """The log table that ``write_ingested`` stored under ``path``."""
+    return _read_part(spark, path, LOG_PART, LOG)
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The refused lines that ``write_ingested`` stored under ``path``, with their reasons."""
+    return _read_part(spark, path, QUARANTINE_PART, REJECTED)

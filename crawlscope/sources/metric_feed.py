@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crawlscope.schemas import METRIC_FEED
+from crawlscope.schemas import METRIC_FEED, MONITOR_INTAKE
 
 
 def read_metric_feed(spark: SparkSession, path: str) -> DataFrame:
@@ -12,6 +12,11 @@ def read_metric_feed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(METRIC_FEED).parquet(path)
 
 
+def read_monitor_intake(spark: SparkSession, path: str) -> DataFrame:
+    """Posts that the monitors counted (channel, position, received_at)."""
+    return spark.read.schema(MONITOR_INTAKE).parquet(path)
+
+
 def stream_metric_feed(
     spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:

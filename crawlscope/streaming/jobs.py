@@ -18,7 +18,7 @@ from crawlscope.config import new_work_dir
 from crawlscope.plans.post_reports import DEFAULT_CAPACITY, encode_points, kept_posts, surprise_series
 from crawlscope.sources.posts import read_posts, stream_posts
 from crawlscope.config import table_path
-from crawlscope.streaming import channel, log_ingest, post_monitor
+from crawlscope.streaming import channel, live_channel, log_ingest, post_monitor
 from crawlscope.streaming.sinks import run_available
 
 DEFAULT_CHANNEL = "skew-monitor"
@@ -92,3 +92,15 @@ def publish_metrics(
 def publish_metrics_two_field(spark: SparkSession, data_dir: str, channel_name: str = DEFAULT_CHANNEL) -> DataFrame:
     """The simpler variant: 'surprise|users' messages without the count."""
     return publish_metrics(spark, data_dir, channel_name, with_count=False)
+
+
+def live_metrics_channel(
+    spark: SparkSession, data_dir: str, k: int = DEFAULT_CAPACITY, with_count: bool = True, max_files: int | None = None, work: str | None = None
+) -> DataFrame:
+    """Announce every kept post on a channel while the stream runs; returns the channel's decoded messages."""
+    work = work or new_work_dir(spark, "live-channel")
+    query = live_channel.start_live_channel(
+        _posts(spark, data_dir, max_files), f"{work}/channel", f"{work}/totals", f"{work}/checkpoint", k, with_count
+    )
+    run_available(query)
+    return live_channel.decoded(live_channel.read_live_channel(spark, f"{work}/channel"))

@@ -9,7 +9,7 @@ from landed import data_dir
 
 from crawlscope.functions.logtext import access_key, hour_of_day, repo_key
 from crawlscope.plans import jobs
-from crawlscope.sources.crawl_log import ingest_logs, read_log_files, rejected_lines, write_ingested
+from crawlscope.sources.crawl_log import ingest_logs, read_log_files, read_log_table, read_quarantine, rejected_lines, write_ingested
 
 TS = "2017-03-23T10:00:00+00:00"
 
@@ -114,11 +114,21 @@ def test_text_files_round_trip(spark, tmp_path):
     assert all(os.path.basename(r["file_name"]) == "batch-1.log" for r in df.collect())
 
 
-def test_write_ingested_stores_both_tables(spark, tmp_path):
+@pytest.mark.parametrize("strict", [False, True])
+def test_write_ingested_stores_both_tables(spark, tmp_path, strict):
     lines = jobs.crawl_lines(spark, data_dir("odd"))
-    log_path, quarantine_path = str(tmp_path / "log"), str(tmp_path / "quarantine")
-    write_ingested(lines, log_path, quarantine_path)
-    stored = spark.read.parquet(log_path)
-    refused = spark.read.parquet(quarantine_path)
-    assert stored.exceptAll(ingest_logs(lines)).count() == 0 and ingest_logs(lines).exceptAll(stored).count() == 0
-    assert refused.count() == rejected_lines(lines).count()
+    path = str(tmp_path / "ingested")
+    write_ingested(lines, path, strict)
+    for stored, expected in (
+        (read_log_table(spark, path), ingest_logs(lines, strict)), (read_quarantine(spark, path), rejected_lines(lines, strict)),
+    ):
+        assert stored.columns == expected.columns
+        assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0
+
+
+def test_write_ingested_without_bad_lines(spark, tmp_path):
+    lines = spark.createDataFrame([("INFO, t, d -- s.rb: x", "f", 1)], "value string, file_name string, line_no long")
+    for name, some in (("good", lines), ("none", lines.limit(0))):
+        write_ingested(some, str(tmp_path / name))
+        assert read_log_table(spark, str(tmp_path / name)).count() == some.count()
+        assert read_quarantine(spark, str(tmp_path / name)).count() == 0

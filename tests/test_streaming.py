@@ -15,7 +15,7 @@ from crawlscope.schemas import CRAWL_LOG, METRIC_FEED, POSTS
 from crawlscope.sources.crawl_log import rejected_lines
 from crawlscope.sources.metric_feed import read_metric_feed, stream_metric_feed
 from crawlscope.sources.posts import stream_posts
-from crawlscope.streaming import log_ingest, post_monitor
+from crawlscope.streaming import live_channel, log_ingest, post_monitor
 from crawlscope.streaming.metric_decode import read_decoded, start_metric_decode
 from crawlscope.streaming.sinks import run_available
 
@@ -122,3 +122,30 @@ def test_metric_decode_stream_equals_batch(spark, tmp_path):
     _land(files[1:], landing)
     run_available(start_metric_decode(stream_metric_feed(spark, landing, "metric_feed*.parquet", 1), sink, ckpt))
     assert _same_bag(read_decoded(spark, sink), decode_metrics(read_metric_feed(spark, src)))
+
+
+@pytest.mark.parametrize("k", [10_000, 5])
+def test_live_channel_numbers_every_post_once(spark, post_files, tmp_path, k):
+    paths = [str(tmp_path / name) for name in ("channel", "totals", "checkpoint")]
+    _run_in_two_parts(spark, post_files, tmp_path, lambda posts: live_channel.start_live_channel(posts, *paths, k=k))
+    rows = live_channel.decoded(live_channel.read_live_channel(spark, paths[0])).orderBy("stream_count").collect()
+    kept = jobs.kept_posts(spark, data_dir("sf0.01"))
+    authors = kept.select("user_id").distinct().count()
+    assert [r.stream_count for r in rows] == list(range(1, kept.count() + 1))
+    users = [r.num_unique_users for r in rows]
+    assert users[0] == 1 and users[-1] == min(authors, k)
+    assert all(b - a in (0, 1) for a, b in zip(users, users[1:]))
+    for r in rows:
+        if r.num_unique_users < k:
+            assert r.surprise_number == r.stream_count * (2 * r.stream_count - r.num_unique_users) / r.num_unique_users
+
+
+def test_live_channel_batch_that_runs_again(spark, tmp_path):
+    """The second run of a batch replaces its messages; copies of a post count, their author once."""
+    paths = [str(tmp_path / name) for name in ("channel", "totals")]
+    first = spark.sql("select 'u' user_id, timestamp'2020-01-01' received_at, 1L post_id, false known union all select 'u', timestamp'2020-01-01', 1L, false")
+    second = spark.sql("select 'u' user_id, timestamp'2020-01-02' received_at, 2L post_id, true known union all select 'w', timestamp'2020-01-01', 3L, false")
+    for batch, number in ((first, 0), (second, 1), (second, 1)):
+        live_channel._announce(batch, number, *paths, 10, False)
+    sent = {r.stream_count: r.message for r in live_channel.read_live_channel(spark, paths[0]).collect()}
+    assert sent == {1: "1.0|1", 2: "6.0|1", 3: "6.0|2", 4: "12.0|2"}
