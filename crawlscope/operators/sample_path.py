@@ -45,14 +45,15 @@ def eviction_positions(keys: DataFrame, k: int, buckets: int | None = None) -> D
     ranged = materialize(
         keys.repartitionByRange(n, "sort_key", "key_id").withColumn("bucket", F.spark_partition_id())
     )
-    local = _smallest_per_bucket(ranged.select("bucket", "f"), k)
+    local = materialize(_smallest_per_bucket(ranged.select("bucket", "f"), k))
     # Inclusive prefix merge by doubling: after step j each bucket holds the
     # k smallest f of buckets (b - 2^(j+1), b].
     prefix = local
     step = 1
     while step < n:
         shifted = prefix.select((F.col("bucket") + step).alias("bucket"), "f").filter(F.col("bucket") < n)
-        prefix = _smallest_per_bucket(prefix.unionByName(shifted), k)
+        # Both inputs are the step before; stored, a step adds one merge to the plan instead of doubling it.
+        prefix = materialize(_smallest_per_bucket(prefix.unionByName(shifted), k))
         step *= 2
     # Exclusive prefix: what all earlier buckets hold.
     before = prefix.select((F.col("bucket") + 1).alias("earlier_bucket"), F.col("f").alias("earlier_f")).filter(

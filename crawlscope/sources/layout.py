@@ -1,14 +1,12 @@
 """The log table laid out by downloader, so one downloader's lookups prune files.
 
-Rows are written under one folder per downloader key.  A filter on one
-downloader becomes a partition filter, so the scan lists and reads only that
-folder.  The key is the id itself for plain ids and a SHA-256 digest for
-ids with unusual characters or lengths (folder names must stay short and
-safe); the original ``downloader_id`` column is stored unchanged.
-
-Before writing, rows are range partitioned on (key, row hash): small
-downloaders share a task and a busy downloader is split across several
-tasks, so neither many tiny files nor one huge task appears.
+Rows are written to a fixed number of folders by a hash of the downloader id.
+A filter on one downloader becomes a partition filter, so the scan reads only
+that folder, and within it only the row groups that can hold the id.  However
+many downloaders there are, the number of folders stays the same.
+
+Before writing, rows are rebalanced by folder: Spark splits large folders
+over several tasks and joins small ones, so tasks follow the size of the data.
 """
 
 from __future__ import annotations
@@ -19,31 +17,26 @@ from pyspark.sql import types as T
 
 from crawlscope.schemas import LOG, LOG_COLUMNS
 
-KEY = "downloader_key"
-_PLAIN = r"^[A-Za-z0-9._-]{1,64}$"
+BUCKET = "downloader_bucket"
+BUCKETS = 64
 MAX_RECORDS_PER_FILE = 2_000_000
-STORED = T.StructType(LOG.fields + [T.StructField(KEY, T.StringType())])
+STORED = T.StructType(LOG.fields + [T.StructField(BUCKET, T.IntegerType())])
 
 
-def downloader_key(downloader: Column) -> Column:
-    """Folder key of a downloader id: 'k' + id when plain, else 'h' + SHA-256."""
-    return F.when(downloader.rlike(_PLAIN), F.concat(F.lit("k"), downloader)).otherwise(
-        F.concat(F.lit("h"), F.sha2(F.coalesce(downloader, F.lit("")), 256))
-    )
+def downloader_bucket(downloader: Column) -> Column:
+    """Folder number of a downloader id."""
+    return F.pmod(F.xxhash64(downloader), F.lit(BUCKETS)).cast("int")
 
 
-def write_layout(logs: DataFrame, path: str, tasks: int | None = None) -> None:
+def write_layout(logs: DataFrame, path: str) -> None:
     """Store ``logs`` organised by downloader (replacing ``path``)."""
-    spark = logs.sparkSession
-    n = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = logs.select(*LOG_COLUMNS).withColumn(KEY, downloader_key(F.col("downloader_id")))
-    row_hash = F.xxhash64(*[F.col(c) for c in LOG_COLUMNS])
+    keyed = logs.select(*LOG_COLUMNS, downloader_bucket(F.col("downloader_id")).alias(BUCKET))
     (
-        keyed.repartitionByRange(n, F.col(KEY), row_hash)
-        .sortWithinPartitions(KEY)
+        keyed.hint("rebalance", BUCKET)
+        .sortWithinPartitions(BUCKET, "downloader_id")
         .write.mode("overwrite")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-        .partitionBy(KEY)
+        .partitionBy(BUCKET)
         .parquet(path)
     )
 
@@ -54,8 +47,8 @@ def read_layout(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_downloader(spark: SparkSession, path: str, downloader: str) -> DataFrame:
-    """Only one downloader's rows; the plan shows a partition filter on the key."""
+    """Only one downloader's rows; the plan shows a partition filter on the bucket."""
     stored = spark.read.schema(STORED).parquet(path)
     return stored.filter(
-        (F.col(KEY) == downloader_key(F.lit(downloader))) & (F.col("downloader_id") == downloader)
+        (F.col(BUCKET) == downloader_bucket(F.lit(downloader))) & (F.col("downloader_id") == downloader)
     ).select(*LOG_COLUMNS)

@@ -4,8 +4,8 @@
 * ``start_user_counts`` keeps a running count per author in the state store.
 * ``start_surprise_monitor`` is the live skew monitor.  Its state is the
   bottom-k author sample (at most ``k`` rows, complete counts) plus the event
-  count, versioned by batch id in a table; each batch merges its own
-  per-author counts into the previous version and publishes
+  count; each batch merges its own per-author counts into the previous
+  version, of which the last two are stored, and publishes
   'surprise|users|count'.
 * ``start_ams_sketch`` keeps a fast-AMS (count-sketch) summary of per-author
   counts -- ``rows x buckets`` cells, independent of the number of authors --
@@ -71,6 +71,8 @@ def read_user_counts(spark: SparkSession, updates_path: str) -> DataFrame:
 
 SAMPLE_DDL = f"user_id STRING, h STRING, count BIGINT, {BATCH} BIGINT"
 POINT_DDL = f"surprise_number DOUBLE, num_unique_users BIGINT, stream_count BIGINT, message STRING, {BATCH} BIGINT"
+# A batch reads the sample of the one before and writes its own; older samples are overwritten.
+STATE_SLOTS = 2
 _SAMPLE_FIELDS = "user_id STRING, h STRING, count BIGINT"
 _POINT_FIELDS = "surprise_number DOUBLE, num_unique_users BIGINT, stream_count BIGINT, message STRING"
 
@@ -101,8 +103,8 @@ def monitor_step(
 ) -> None:
     """Merge one micro-batch of kept posts into the bottom-k sample and publish a point.
 
-    Writes are keyed by ``batch_id``: a replayed batch overwrites its own
-    state version and point.  A batch without kept posts carries the
+    Samples alternate between two slots and points are keyed by ``batch_id``:
+    a replayed batch overwrites its own and finds its predecessor's intact.  A batch without kept posts carries the
     previous state forward, so each batch finds its predecessor directly.
     """
     spark = batch.sparkSession
@@ -113,7 +115,7 @@ def monitor_step(
         return
     cand = counts.select("user_id", sample_hash("user_id", seed).alias("h"), F.col("c").alias("count"))
     if prev_batch is not None:
-        sample = read_batch(spark, state_path, prev_batch, _SAMPLE_FIELDS)
+        sample = read_batch(spark, state_path, prev_batch % STATE_SLOTS, _SAMPLE_FIELDS)
         size, cut = sample.agg(F.count(F.lit(1)), F.max("h")).first()
         if size >= k:
             # Only authors below the current cut can enter; earlier ones are all in the sample.
@@ -121,9 +123,9 @@ def monitor_step(
         merged = sample.unionByName(cand).groupBy("user_id", "h").agg(F.sum("count").alias("count"))
     else:
         merged = cand
-    write_batch(merged.orderBy("h", "user_id").limit(k), state_path, batch_id)
+    write_batch(merged.orderBy("h", "user_id").limit(k), state_path, batch_id % STATE_SLOTS)
     total = prev_n + added
-    stored = read_batch(spark, state_path, batch_id, _SAMPLE_FIELDS)
+    stored = read_batch(spark, state_path, batch_id % STATE_SLOTS, _SAMPLE_FIELDS)
     point = stored.agg(
         F.count(F.lit(1)).alias("num_unique_users"), F.sum(2 * F.col("count") - 1).alias("_w")
     ).select(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from landed import data_dir
@@ -48,6 +49,14 @@ def test_documents_round_trip_with_missing_fields(spark, tmp_path):
     assert len(back) == 1 and back[0]["timestamp"] is None and back[0]["operation_part"] is None
 
 
+def test_layout_of_many_downloaders_has_few_folders(spark, tmp_path):
+    logs = spark.range(20_000).selectExpr("'INFO' logging_level", "'t' timestamp", "concat('d', id) downloader_id", "'s' retrieval_stage", "'m' operation_part")
+    path = str(tmp_path / "many")
+    layout.write_layout(logs, path)
+    assert len([f for f in os.listdir(path) if f.startswith(layout.BUCKET)]) == layout.BUCKETS
+    assert layout.read_downloader(spark, path, "d77").count() == 1
+
+
 def test_layout_prunes_to_one_downloader(spark, tmp_path):
     logs = jobs.crawl_logs(spark, data_dir("odd"))
     path = str(tmp_path / "layout")
@@ -55,7 +64,7 @@ def test_layout_prunes_to_one_downloader(spark, tmp_path):
     assert _same_bag(layout.read_layout(spark, path), logs)
     one = layout.read_downloader(spark, path, "ghtorrent-22")
     plan = one._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(downloader_key" in plan
+    assert "PartitionFilters: [isnotnull(downloader_bucket" in plan
     assert _same_bag(one, logs.filter("downloader_id = 'ghtorrent-22'"))
     assert R.client_repos(one).first()["n"] == R.client_repos(logs).first()["n"]
 

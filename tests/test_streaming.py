@@ -149,3 +149,14 @@ def test_live_channel_batch_that_runs_again(spark, tmp_path):
         live_channel._announce(batch, number, *paths, 10, False)
     sent = {r.stream_count: r.message for r in live_channel.read_live_channel(spark, paths[0]).collect()}
     assert sent == {1: "1.0|1", 2: "6.0|1", 3: "6.0|2", 4: "12.0|2"}
+
+
+def test_monitor_state_stays_bounded(spark, tmp_path):
+    state, points = str(tmp_path / "state"), str(tmp_path / "points")
+    for number in range(7):
+        batch = spark.range(5).selectExpr(f"concat('u', id * {number}) user_id")
+        for _ in range(1 + number % 2):  # every other batch runs twice
+            post_monitor.monitor_step(batch, number, state, points, 4, 42)
+    assert len([f for f in os.listdir(state) if f.startswith("batch_id")]) == 2
+    last = post_monitor.read_latest_point(spark, points).first()
+    assert (last.num_unique_users, last.stream_count) == (4, 35)
