@@ -15,18 +15,19 @@ from crawlscope.llm.storage import stored
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``row_key``, made of id and text: ids may repeat or be missing.  Missing ids come last in order."""
+    """Each whole ``row`` with its ``text`` and a ``row_key`` of id and text: ids may repeat or be missing.  Missing ids come last in order."""
     number = F.coalesce("doc_id", F.lit(0)).alias("number")
-    return docs.withColumn("row_key", F.struct(F.col("doc_id").isNull().alias("missing"), number, F.xxhash64("text").alias("digest")))
+    key = F.struct(F.col("doc_id").isNull().alias("missing"), number, F.xxhash64("text").alias("digest"))
+    return docs.select(F.struct(*docs.columns).alias("row"), "text", key.alias("row_key"))
 
 
 def quality_filter(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that break a quality rule."""
+    """Drop documents that break a quality rule; null and empty texts break the one on length, equal rows fare alike."""
     return quality_rules.kept_documents(docs)
 
 
 def line_deduplication(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut boilerplate lines out of the texts."""
+    """Cut boilerplate lines out of the texts; every row stays, null texts as they are or empty."""
     cut = line_templates.without_boilerplate(docs)
     return cut.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
@@ -39,15 +40,15 @@ def near_deduplication(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     """
     keyed = _keyed(docs)
     copies = near_duplicates.near_duplicates(keyed, "row_key").filter("row_key != component_id").select("row_key").distinct()
-    return keyed.dropDuplicates(["row_key"]).join(copies, "row_key", "left_anti").select(*docs.columns)
+    return keyed.dropDuplicates(["row_key"]).join(copies, "row_key", "left_anti").select("row.*")
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold passages of the benchmark."""
+    """Drop documents that hold passages of the benchmark; null and empty texts hold none, equal rows fare alike."""
     benchmark = spark.read.parquet(table_path(data_dir, "benchmark"))
     keyed = _keyed(docs)
     leaks = contamination.benchmark_passages(keyed, benchmark, "row_key").select("row_key").distinct()
-    return keyed.join(leaks, "row_key", "left_anti").select(*docs.columns)
+    return keyed.join(leaks, "row_key", "left_anti").select("row.*")
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
