@@ -1,4 +1,4 @@
-"""Substring-containment join as an equi-join.
+"""Substring-containment join as equi-joins.
 
 ``containment_join`` pairs each text row with every pattern row whose value
 occurs in the text as an exact, case-sensitive substring.  A pattern that
@@ -7,22 +7,21 @@ either side each form their own pairs; a null pattern never matches and an
 empty pattern matches every text.
 
 A theta join on ``contains`` would be a nested loop costing texts x
-patterns.  Instead every text emits the substrings that *could* equal a
-pattern, and those candidates are equi-joined to the pattern values:
-
-* a pattern that starts with the anchor ``http`` can only occur where the
-  text has ``http``, so for each anchor position and each distinct pattern
-  length the text emits one candidate;
-* other non-empty patterns are matched from every position of the text
-  (rare in practice: they are dirty watchlist rows);
-* the empty pattern is matched by the candidate ``''`` that every text emits.
-
-Candidates are de-duplicated within the row before the join, which gives
-"one pair per occurrence-set" exactly.  Only the set of distinct pattern
-lengths (bounded by the longest pattern) reaches the driver.  The pattern
-side is broadcast only when its row count is under a checked limit;
-otherwise both sides shuffle on the candidate and adaptive execution splits
-hot candidates (a busy repository) across tasks.
+patterns.  Instead the text is searched for the beginnings of patterns:
+
+* The beginning of a pattern is its length rounded down to three significant
+  bits, so patterns of any length have only a few sizes of beginnings.
+* A text emits one row for each place where a beginning may stand.  Patterns
+  that start with the anchor ``http`` are looked for only where the text has
+  it.  A small table of hashed beginnings rules out most places before a row
+  is made.
+* The rows are joined to the beginnings, which know the lengths of their
+  patterns.  The substrings of these lengths are joined to the patterns.
+
+A substring counts only at its first place in the text, which gives one pair
+without comparing the rows of a text.  The pattern side is broadcast only when
+its row count is under a checked limit; otherwise both sides shuffle and
+adaptive execution splits hot values (a busy repository) across tasks.
 """
 
 from __future__ import annotations
@@ -35,46 +34,66 @@ from pyspark.sql import functions as F
 ANCHOR = "http"
 # At most this many pattern rows are broadcast to every task.
 BROADCAST_ROW_LIMIT = 200_000
-# Distinct pattern lengths above this are refused (patterns of many KB).
-MAX_DISTINCT_LENGTHS = 4096
+# Hashed beginnings fall into this many slots; half of them full rule out too little to be worth a test.
+SLOTS = 4096
+# Characters looked at first where there is no anchor.
+HEAD = 8
 
-_CAND = "__cand"
+_AT, _BEGINNING, _LENGTHS, _CAND = "__at", "__beginning", "__lengths", "__cand"
+
+
+@dataclass(frozen=True)
+class Beginnings:
+    """Beginnings of one size: the slots of their first characters and of the whole beginnings."""
+
+    size: int
+    anchored: bool
+    heads: tuple[int, ...]
+    slots: tuple[int, ...]
 
 
 @dataclass(frozen=True)
 class PatternProfile:
-    """What the candidate generator needs to know about the pattern side."""
+    """What the search needs to know about the pattern side."""
 
-    anchored_lengths: tuple[int, ...]
-    other_lengths: tuple[int, ...]
-    has_empty: bool
+    beginnings: tuple[Beginnings, ...]
     rows: int
 
 
+def _beginning_size(length: Column) -> Column:
+    """``length`` with all but its three leading binary digits set to zero."""
+    low = F.greatest(F.length(F.bin(length)) - 3, F.lit(0))
+    return F.call_function("shiftleft", F.call_function("shiftright", length, low), low)
+
+
+def _slot(text: Column) -> Column:
+    return F.pmod(F.xxhash64(text), F.lit(SLOTS)).cast("int")
+
+
+def _in_slots(text: Column, slots: tuple[int, ...]) -> Column:
+    return _slot(text).isin(list(slots)) if len(slots) <= SLOTS // 2 else F.lit(True)
+
+
 def profile_patterns(patterns: DataFrame, pattern_col: str) -> PatternProfile:
-    """Distinct lengths per pattern class and the number of non-null rows.
+    """Sizes and slots of the patterns' beginnings, and the number of non-null rows.
 
-    The result is bounded by the number of distinct lengths, never by the
-    number of patterns.
+    The result is bounded by the number of sizes (four for each doubling of
+    the length) and slots, never by the number of patterns.
     """
     p = F.col(pattern_col)
+    size = _beginning_size(F.length(p))
     stats = (
         patterns.filter(p.isNotNull())
-        .groupBy(F.length(p).alias("len"), p.startswith(ANCHOR).alias("anchored"))
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .limit(2 * MAX_DISTINCT_LENGTHS + 1)
+        .groupBy(size.alias("size"), p.startswith(ANCHOR).alias("anchored"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.collect_set(_slot(p.substr(F.lit(1), F.least(size, F.lit(HEAD))))).alias("heads"),
+            F.collect_set(_slot(p.substr(F.lit(1), size))).alias("slots"),
+        )
         .collect()
     )
-    if len(stats) > 2 * MAX_DISTINCT_LENGTHS:
-        raise ValueError("too many distinct pattern lengths for candidate generation")
-    anchored = sorted(r["len"] for r in stats if r["anchored"])
-    other = sorted(r["len"] for r in stats if not r["anchored"] and r["len"] > 0)
-    return PatternProfile(
-        anchored_lengths=tuple(anchored),
-        other_lengths=tuple(other),
-        has_empty=any(r["len"] == 0 for r in stats),
-        rows=sum(r["rows"] for r in stats),
-    )
+    found = [Beginnings(r["size"], r["anchored"], tuple(sorted(r["heads"])), tuple(sorted(r["slots"]))) for r in stats]
+    return PatternProfile(tuple(sorted(found, key=lambda b: (b.size, b.anchored))), sum(r["rows"] for r in stats))
 
 
 def _anchor_positions(text: Column) -> Column:
@@ -95,36 +114,55 @@ def _anchor_positions(text: Column) -> Column:
     ).otherwise(F.array().cast("array<int>"))
 
 
-def _cut(text: Column, positions: Column, lengths: tuple[int, ...]) -> Column:
-    """Substrings of the given lengths at the given positions, fully inside the text."""
-    lens = F.array(*[F.lit(n) for n in lengths])
-    per_pos = F.transform(
-        positions,
-        lambda pos: F.transform(
-            F.filter(lens, lambda n: pos + n - 1 <= F.length(text)),
-            lambda n: text.substr(pos, n),
-        ),
+def _begun(text: Column, at: Column, b: Beginnings) -> Column:
+    """The place and the beginning of size ``b.size`` there; null if no pattern begins so."""
+    cut = text.substr(at, F.lit(b.size))
+    fits = at + b.size - 1 <= F.length(text)
+    return F.when(
+        fits & (cut.startswith(ANCHOR) == b.anchored) & _in_slots(cut, b.slots),
+        F.struct(at.alias(_AT), cut.alias(_BEGINNING)),
     )
-    return F.flatten(per_pos)
 
 
-def candidates(text: Column, profile: PatternProfile) -> Column:
-    """Distinct substrings of ``text`` that could equal some pattern."""
+def _unanchored(text: Column, b: Beginnings) -> Column:
+    """What ``_begun`` finds at the places of ``text`` whose first characters begin a pattern."""
+    last = F.length(text) - b.size + 1
+    places = F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
+    heads = F.filter(places, lambda at: _in_slots(text.substr(at, F.lit(min(HEAD, b.size))), b.heads))
+    return F.transform(heads, lambda at: _begun(text, at, b))
+
+
+def starts(text: Column, profile: PatternProfile) -> Column:
+    """Places of ``text`` where a pattern may begin, as structs of position and beginning; null for a null text."""
+    anchored = [b for b in profile.beginnings if b.anchored]
     parts = []
-    if profile.anchored_lengths:
-        parts.append(_cut(text, _anchor_positions(text), profile.anchored_lengths))
-    if profile.other_lengths:
-        every_pos = F.when(F.length(text) > 0, F.sequence(F.lit(1), F.length(text))).otherwise(
-            F.array().cast("array<int>")
-        )
-        parts.append(_cut(text, every_pos, profile.other_lengths))
-    if profile.has_empty:
-        parts.append(F.array(F.lit("")))
+    if anchored:
+        each = F.transform(_anchor_positions(text), lambda at: F.array(*[_begun(text, at, b) for b in anchored]))
+        parts.append(F.flatten(each))
+    for b in profile.beginnings:
+        if b.size == 0:
+            parts.append(F.array(F.struct(F.lit(1).alias(_AT), F.lit("").alias(_BEGINNING))))
+        elif not b.anchored:
+            parts.append(_unanchored(text, b))
     if not parts:
-        return F.array().cast("array<string>")
-    merged = parts[0] if len(parts) == 1 else F.concat(*parts)
+        return F.array().cast(f"array<struct<{_AT}:int,{_BEGINNING}:string>>")
     # A null text has no substrings, not even the empty one.
-    return F.when(text.isNotNull(), F.array_distinct(merged))
+    return F.when(text.isNotNull(), F.filter(F.concat(*parts), lambda s: s.isNotNull()))
+
+
+def _substrings(text: Column) -> Column:
+    """Substrings with the length of a pattern that begins at ``_AT``, unless they stand earlier in the text too."""
+    at = F.col(_AT)
+    fitting = F.filter(_LENGTHS, lambda n: at + n - 1 <= F.length(text))
+    cuts = F.transform(fitting, lambda n: text.substr(at, n))
+    return F.filter(cuts, lambda cut: F.instr(text, cut) == at)
+
+
+def _beginnings(patterns: DataFrame, pattern_col: str) -> DataFrame:
+    """Each beginning with the lengths of its patterns, which are less than a quarter longer."""
+    n = F.length(pattern_col)
+    beginning = F.col(pattern_col).substr(F.lit(1), _beginning_size(n)).alias(_BEGINNING)
+    return patterns.groupBy(beginning).agg(F.collect_set(n).alias(_LENGTHS))
 
 
 def containment_join(
@@ -143,11 +181,13 @@ def containment_join(
     if profile is None:
         profile = profile_patterns(patterns, pattern_col)
     pats = patterns.filter(F.col(pattern_col).isNotNull())
-    exploded = texts.withColumn(_CAND, F.explode(candidates(F.col(text_col), profile)))
+    begun = _beginnings(pats, pattern_col)
     if profile.rows <= broadcast_row_limit:
-        pats = F.broadcast(pats)
-    joined = exploded.join(pats, exploded[_CAND] == pats[pattern_col], "inner")
-    return joined.drop(_CAND)
+        pats, begun = F.broadcast(pats), F.broadcast(begun)
+    text = F.col(text_col)
+    found = texts.select("*", F.inline(starts(text, profile))).join(begun, _BEGINNING)
+    cut = found.select(*texts.columns, F.explode(_substrings(text)).alias(_CAND))
+    return cut.join(pats, cut[_CAND] == pats[pattern_col], "inner").drop(_CAND)
 
 
 def matching_text_values(
@@ -163,14 +203,10 @@ def matching_text_values(
     Callers semi- or anti-join their rows to this on the text column, so
     identical texts are decided once and no row identifier is needed.
     """
-    if profile is None:
-        profile = profile_patterns(patterns, pattern_col)
-    values = patterns.filter(F.col(pattern_col).isNotNull()).select(F.col(pattern_col).alias(_CAND)).distinct()
-    distinct_texts = texts.select(text_col).filter(F.col(text_col).isNotNull()).distinct()
-    exploded = distinct_texts.withColumn(_CAND, F.explode(candidates(F.col(text_col), profile)))
-    if profile.rows <= broadcast_row_limit:
-        values = F.broadcast(values)
-    return exploded.join(values, _CAND, "left_semi").select(text_col).distinct()
+    values = patterns.select(F.col(pattern_col).alias("__pattern")).distinct()
+    distinct_texts = texts.select(text_col).distinct()
+    pairs = containment_join(distinct_texts, text_col, values, "__pattern", profile, broadcast_row_limit)
+    return pairs.select(text_col).distinct()
 
 
 def count_containing(
@@ -185,7 +221,7 @@ def count_containing(
 ) -> DataFrame:
     """Number of text rows (``frequency``) per value of ``keep`` and ``flag``: does the text contain any pattern?
 
-    With a broadcastable pattern side the candidates of each text are looked
+    With a broadcastable pattern side the substrings of each text are looked
     up in the broadcast pattern set and OR-ed back together by a digest of the
     text.  Equal texts are combined before the shuffle, and a task that runs
     again after a lost executor gives the same digests.  Otherwise the
@@ -199,16 +235,15 @@ def count_containing(
         marked = texts.join(matched.withColumn("__hit", F.lit(True)), text_col, "left")
         hit = F.coalesce("__hit", F.lit(False)).alias(flag)
         return marked.groupBy(*keep, hit).agg(F.count(F.lit(1)).alias("frequency"))
-    values = (
-        patterns.filter(F.col(pattern_col).isNotNull())
-        .select(F.col(pattern_col).alias(_CAND))
-        .distinct()
-        .withColumn("__hit", F.lit(True))
-    )
+    values = patterns.filter(F.col(pattern_col).isNotNull()).select(F.col(pattern_col).alias(_CAND)).distinct()
+    begun = F.broadcast(_beginnings(values, _CAND))
     rows = texts.select(*keep, F.xxhash64(text_col).alias("__digest"), F.col(text_col).alias("__text"))
-    exploded = rows.select(*keep, "__digest", F.posexplode_outer(candidates(F.col("__text"), profile)).alias("__pos", _CAND))
-    first = F.coalesce("__pos", F.lit(0)) == 0  # true once for each text row
-    by_text = exploded.join(F.broadcast(values), _CAND, "left").groupBy(*keep, "__digest").agg(
+    found = rows.select("*", F.posexplode_outer(starts(F.col("__text"), profile)).alias("__start", "__found"))
+    found = found.select("*", "__found.*").join(begun, _BEGINNING, "left")
+    cut = found.select(*keep, "__digest", "__start", F.posexplode_outer(_substrings(F.col("__text"))).alias("__pos", _CAND))
+    # True once for each text row.
+    first = (F.coalesce("__start", F.lit(0)) == 0) & (F.coalesce("__pos", F.lit(0)) == 0)
+    by_text = cut.join(F.broadcast(values.withColumn("__hit", F.lit(True))), _CAND, "left").groupBy(*keep, "__digest").agg(
         F.max(F.coalesce("__hit", F.lit(False))).alias(flag), F.count_if(first).alias("__rows")
     )
     return by_text.groupBy(*keep, flag).agg(F.sum("__rows").alias("frequency"))

@@ -5,11 +5,15 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from crawlscope.operators.containment import (
     BROADCAST_ROW_LIMIT,
     containment_join,
     count_containing,
     matching_text_values,
+    profile_patterns,
+    starts,
 )
 
 U = "https://h/repos/o"
@@ -84,3 +88,23 @@ def test_count_containing_both_paths(spark):
     for limit in (BROADCAST_ROW_LIMIT, 0):
         got = count_containing(t, "text", ["k", "odd"], p, "pat", "hit", broadcast_row_limit=limit).collect()
         assert len(got) == len(want) and {(r["k"], r["odd"], r["hit"]): r["frequency"] for r in got} == want, limit
+
+
+def test_patterns_of_every_length(spark):
+    rng = random.Random(5)
+    long = "".join(rng.choice("ab/") for _ in range(6000))
+    texts = [long, "x http" + long, long[:700] + " " + long[:700], "http" + long[:50] + "http" + long[:90], "é" * 20 + long[300:900]]
+    patterns = [long[a : a + n] for n in range(1, 5200, 61) for a in (0, 300)] + ["http" + long[:n] for n in range(0, 5200, 47)]
+    t = spark.createDataFrame(list(enumerate(texts)), "tid int, text string")
+    p = spark.createDataFrame(list(enumerate(patterns)), "pid int, pat string")
+    for limit in (BROADCAST_ROW_LIMIT, 0):
+        rows = containment_join(t, "text", p, "pat", broadcast_row_limit=limit).select("tid", "pid").collect()
+        assert Counter(map(tuple, rows)) == _brute(texts, patterns), limit
+
+
+def test_places_are_ruled_out_before_rows_are_made(spark):
+    patterns = [f"{U}/repository-{k}" for k in range(300)] + ["github.com/o/r"]
+    texts = [f"URL: https://h/users/u{k}/events, Total: {k} ms" for k in range(500)]
+    profile = profile_patterns(spark.createDataFrame([(x,) for x in patterns], "pat string"), "pat")
+    t = spark.createDataFrame([(x,) for x in texts], "text string")
+    assert t.select(F.explode(starts(F.col("text"), profile))).count() < len(texts) / 2
