@@ -76,6 +76,12 @@ def access_key(message: Column | str) -> Column:
     return m.substr(F.instr(m, "Access") + 8, F.lit(11))
 
 
+def request_url(message: Column | str) -> Column:
+    """The text after the first 'URL: ' up to the next ', ' or the end; only for messages that hold 'URL: '."""
+    m = _col(message)
+    return F.substring_index(m.substr(F.instr(m, "URL: ") + 5, F.length(m)), ", ", 1)
+
+
 def is_failed(message: Column | str, match: str = "contains") -> Column:
     """'Failed' anywhere in the message, or only at its start (``match='prefix'``)."""
     m = _col(message)

@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlscope.config import new_work_dir, table_path
+from crawlscope.operators.pseudonyms import shareable
 from crawlscope.plans import log_reports as R
 from crawlscope.plans import metric_reports as M
 from crawlscope.plans import post_reports as P
 from crawlscope.plans import upkeep_reports as U
+from crawlscope.schemas import LOG
 from crawlscope.sources.crawl_log import ingest_logs as _ingest
 from crawlscope.sources.crawl_log import read_crawl_log, read_log_table, read_quarantine, write_ingested
 from crawlscope.sources.crawl_log import scan_log_text as _scan_text
@@ -330,3 +332,20 @@ def landed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def fork_family_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """API requests spent on each family of forked repositories."""
     return U.fork_family_traffic(crawl_logs(spark, data_dir), watchlist(spark, data_dir))
+
+
+def shared_cache_savings(spark: SparkSession, data_dir: str, hours: int = 24) -> DataFrame:
+    """How many API requests a cache would save each downloader."""
+    return U.shared_cache_savings(crawl_logs(spark, data_dir), hours)
+
+
+def message_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kinds of messages that each crawler stage writes."""
+    return U.message_templates(crawl_logs(spark, data_dir))
+
+
+def shareable_log(spark: SparkSession, data_dir: str, salt: str = "", path: str | None = None) -> DataFrame:
+    """Write a copy of the log without access keys and network addresses, and read it back."""
+    path = path or new_work_dir(spark, "shareable-log")
+    shareable(crawl_logs(spark, data_dir), salt=salt).write.parquet(path)
+    return spark.read.schema(LOG).parquet(path)

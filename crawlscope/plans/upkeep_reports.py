@@ -1,11 +1,12 @@
-"""Reports for running the crawler: gaps to refetch, incomplete files, fork families, monitor delay."""
+"""Reports for running the crawler: gaps to refetch, incomplete files, repeated requests, deleted repositories,
+kinds of messages, fork families, monitor delay."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crawlscope.functions.logtext import API_STAGE, is_failed
+from crawlscope.functions.logtext import API_STAGE, is_failed, request_url
 from crawlscope.operators.asof import running_latest
 from crawlscope.operators.containment import containment_join
 from crawlscope.operators.families import families
@@ -22,8 +23,7 @@ def refetch_list(logs: DataFrame) -> DataFrame:
     """
     message = F.col("operation_part")
     asked = logs.filter((F.col("retrieval_stage") == API_STAGE) & message.contains("URL: "))
-    after = message.substr(F.instr(message, "URL: ") + 5, F.length(message))
-    asked = asked.select(F.substring_index(after, ", ", 1).alias("url"), line_time("timestamp").alias("at"), is_failed(message).alias("failed"))
+    asked = asked.select(request_url(message).alias("url"), line_time("timestamp").alias("at"), is_failed(message).alias("failed"))
     seconds = asked.filter("at is not null").groupBy("url", "at").agg(F.count_if("failed").alias("failures"), F.bool_and("failed").alias("open"))
     success = seconds.filter("not open").groupBy("url").agg(F.max("at").alias("success"))
     later = seconds.filter("open").join(success, "url", "left").filter("success is null or at > success")
@@ -77,3 +77,82 @@ def monitor_lag(points: DataFrame, intake: DataFrame) -> DataFrame:
     posts = intake.select("channel", F.col("position").alias("stream_count"), F.col("received_at").alias("newest_post_at"))
     found = running_latest(points.select("channel", "received_at", "stream_count"), posts, "channel", "stream_count", "newest_post_at")
     return found.withColumn("lag_micros", F.unix_micros("received_at") - F.unix_micros("newest_post_at"))
+
+
+def shared_cache_savings(logs: DataFrame, hours: int = 24) -> DataFrame:
+    """Successful API requests per downloader, and those that a cache of ``hours`` would have answered.
+
+    A request repeats another one for the same URL that is at least a second
+    and at most ``hours`` older.  It is an own repeat if the downloader itself
+    sent such a request, else a shared one.  Requests without a readable time
+    are skipped.
+
+    A busy URL is cut into spans of ``hours``.  Each span also knows every
+    downloader's last request of the span before, so no task reads more of a
+    URL than one span.
+    """
+    message, reach = F.col("operation_part"), hours * 3600
+    asked = logs.filter((F.col("retrieval_stage") == API_STAGE) & message.contains("URL: ") & ~is_failed(message))
+    # As if the clock were UTC, so that a session's summer time shortens no hour.
+    second = F.unix_seconds(F.concat(line_time("timestamp").cast("string"), F.lit("Z")).cast("timestamp"))
+    asked = asked.select("downloader_id", request_url(message).alias("url"), second.alias("at")).filter("at is not null")
+    keys = ["url", "span", "downloader_id"]
+    seconds = asked.groupBy("url", F.floor(F.col("at") / reach).alias("span"), "downloader_id", "at").agg(F.count(F.lit(1)).alias("n"))
+    last = seconds.groupBy(*keys).agg(F.max("at").alias("at")).withColumns({"span": F.col("span") + 1, "n": F.lit(0).cast("long")})
+
+    def latest_before(*by: str) -> Column:
+        return F.max("at").over(Window.partitionBy(*by).orderBy("at").rangeBetween(Window.unboundedPreceding, -1))
+
+    known = seconds.unionByName(last).withColumn("any", latest_before("url", "span")).withColumn("own", latest_before(*keys))
+    own = F.coalesce(F.col("at") - F.col("own") <= reach, F.lit(False))
+    shared = ~own & F.coalesce(F.col("at") - F.col("any") <= reach, F.lit(False))
+    return known.filter("n > 0").groupBy("downloader_id").agg(
+        F.sum("n").alias("requests"), F.sum(F.when(own, F.col("n")).otherwise(0)).alias("own_repeats"),
+        F.sum(F.when(shared, F.col("n")).otherwise(0)).alias("shared_repeats"),
+    )
+
+
+def refresh_deleted_flags(watchlist: DataFrame, logs: DataFrame) -> DataFrame:
+    """The typed watchlist with ``deleted`` as the API last answered for each URL.
+
+    Status 404 says that a repository is gone, an answer without failure that
+    it is there; in the same second, being there wins.  Other failures say
+    nothing.  Repositories without an answer keep their flag.
+    """
+    message = F.col("operation_part")
+    gone = message.contains("Status code: 404")
+    answers = logs.filter((F.col("retrieval_stage") == API_STAGE) & message.contains("URL: ") & (gone | ~is_failed(message)))
+    answers = answers.select(
+        F.substring_index(request_url(message), "?", 1).alias("url"), F.struct(line_time("timestamp").alias("at"), (~gone).alias("present")).alias("answer")
+    )
+    latest = answers.filter("answer.at is not null").groupBy("url").agg(F.max("answer")["present"].alias("present"))
+    joined = watchlist.join(latest, "url", "left")
+    return joined.withColumn("deleted", F.coalesce(~F.col("present"), F.col("deleted"))).select(*watchlist.columns)
+
+
+def message_templates(logs: DataFrame) -> DataFrame:
+    """Kinds of messages of each stage, with their number, first and last time.
+
+    A template is a message's words with every run of uncommon ones replaced
+    by '*'.  A word is common if one in a hundred of the stage's rows contain
+    it; so a stage has at most a hundred times as many common words as a
+    message has on average.
+    """
+    words = F.filter(F.split("operation_part", r"[ \t\r\n]+"), lambda w: w != "")
+    rows = logs.select("retrieval_stage", words.alias("words"), line_time("timestamp").alias("at"))
+    sizes = logs.groupBy("retrieval_stage").agg(F.count(F.lit(1)).alias("rows"))
+    held = rows.select("retrieval_stage", F.explode(F.array_distinct("words")).alias("word"))
+    counts = held.groupBy("retrieval_stage", "word").agg(F.count(F.lit(1)).alias("n"))
+    common = counts.join(sizes, "retrieval_stage").filter("n * 100 >= rows").groupBy("retrieval_stage").agg(F.collect_list("word").alias("common"))
+
+    def template(masked: Column) -> Column:
+        starred = F.transform(masked, lambda w, i: F.when(w.isNotNull(), w).when((i == 0) | F.get(masked, i - 1).isNotNull(), "*"))
+        return F.array_join(F.array_compact(starred), " ")
+
+    masked = F.transform("words", lambda w: F.when(F.array_contains(F.coalesce("common", F.array().cast("array<string>")), w), w))
+    found = rows.join(common, "retrieval_stage", "left")
+    # The array of one element gives the masked words a name, so they are computed once.
+    found = found.select("retrieval_stage", F.transform(F.array(masked), template)[0].alias("template"), "at")
+    return found.groupBy("retrieval_stage", "template").agg(
+        F.count(F.lit(1)).alias("messages"), F.min("at").alias("first_seen"), F.max("at").alias("last_seen")
+    )

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
 import random
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 
 import pytest
 from landed import data_dir
@@ -11,7 +14,8 @@ from oracle import assert_same
 
 from crawlscope.operators.asof import running_latest
 from crawlscope.operators.families import families
-from crawlscope.plans import jobs, log_sql, upkeep_reports
+from crawlscope.operators.pseudonyms import shareable
+from crawlscope.plans import jobs, log_sql, store_jobs, upkeep_reports
 from crawlscope.plans.log_reports import api_rows
 
 
@@ -83,3 +87,101 @@ def test_latest_value_across_buckets(spark):
     )
     expected = {k: max((v for h, place, v in history if h == g and at is not None and place <= at), default=None) for g, at, k in points}
     assert {r.k: r.v for r in found.collect()} == expected
+
+
+def second_of(timestamp):
+    try:
+        return dt.datetime.strptime(timestamp[:19], "%Y-%m-%dT%H:%M:%S")
+    except ValueError:
+        return None
+
+
+def url_of(message):
+    return message.split("URL: ", 1)[1].split(", ", 1)[0]
+
+
+@pytest.mark.parametrize("hours", [24, 100])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_shared_cache_savings(spark, folder, hours):
+    by_url = defaultdict(list)
+    for r in jobs.crawl_logs(spark, data_dir(folder)).filter("retrieval_stage = 'api_client'").collect():
+        if "URL: " in r.operation_part and "Failed" not in r.operation_part and second_of(r.timestamp):
+            by_url[url_of(r.operation_part)].append((second_of(r.timestamp), r.downloader_id))
+    expected = defaultdict(lambda: [0, 0, 0])
+    for requests in by_url.values():
+        for at, who in requests:
+            earlier = {w for t, w in requests if dt.timedelta(0) < at - t <= dt.timedelta(hours=hours)}
+            expected[who][0] += 1
+            expected[who][1] += who in earlier
+            expected[who][2] += bool(earlier) and who not in earlier
+    found = jobs.shared_cache_savings(spark, data_dir(folder), hours).collect()
+    assert {r.downloader_id: list(r)[1:] for r in found} == expected and len(found) == len(expected)
+    assert sum(r.own_repeats for r in found) and sum(r.shared_repeats for r in found)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_refresh_deleted_flags(spark, folder):
+    answers = {}
+    for r in jobs.crawl_logs(spark, data_dir(folder)).filter("retrieval_stage = 'api_client'").collect():
+        gone = "Status code: 404" in r.operation_part
+        if "URL: " in r.operation_part and (gone or "Failed" not in r.operation_part) and second_of(r.timestamp):
+            url = url_of(r.operation_part).split("?")[0]
+            answers[url] = max(answers.get(url, (dt.datetime.min, False)), (second_of(r.timestamp), not gone))
+    before = store_jobs.load_watchlist_typed(spark, data_dir(folder)).collect()
+    expected = Counter((*r[:7], not answers[r.url][1] if r.url in answers else r.deleted, r.updated_at) for r in before)
+    assert Counter(map(tuple, store_jobs.refresh_deleted_flags(spark, data_dir(folder)).collect())) == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_message_templates(spark, folder):
+    logs = [(r.retrieval_stage, re.findall(r"[^ \t\r\n]+", r.operation_part), second_of(r.timestamp)) for r in jobs.crawl_logs(spark, data_dir(folder)).collect()]
+    size, held = Counter(s for s, _, _ in logs), Counter((s, w) for s, words, _ in logs for w in set(words))
+    kinds = defaultdict(list)
+    for stage, words, at in logs:
+        out = []
+        masked = [w if 100 * held[stage, w] >= size[stage] else None for w in words]
+        for i, w in enumerate(masked):
+            if w is not None or i == 0 or masked[i - 1] is not None:
+                out.append("*" if w is None else w)
+        kinds[stage, " ".join(out)].append(at)
+    expected = Counter()
+    for key, times in kinds.items():
+        known = [t for t in times if t]
+        expected[(*key, len(times), min(known, default=None), max(known, default=None))] = 1
+    assert Counter(map(tuple, jobs.message_templates(spark, data_dir(folder)).collect())) == expected
+
+
+def cleaned(messages, salt=""):
+    """Brute-force version of the shareable messages."""
+    named = r"(?:(?<=Access: )|(?<=for key ))[A-Za-z0-9]+"
+    alias = lambda key: hashlib.sha256((salt + key).encode()).hexdigest()[:40]
+    keys = {k for m in messages for k in re.findall(named, m) if len(k) == 40}
+    out = []
+    for m in messages:
+        places = {x.start() for x in re.finditer(named, m)}
+        spans = [(x.span(), alias(x[0])) for x in re.finditer("[A-Za-z0-9]+", m) if x.start() in places or x[0] in keys]
+        spans += [(x.span(), "0.0.0.0") for x in re.finditer(r"(?<=IP: )[0-9.]+", m)]
+        for (a, b), new in sorted(spans, reverse=True):
+            m = m[:a] + new + m[b:]
+        out.append(m)
+    return out
+
+
+def test_shareable_messages(spark):
+    # Made-up keys and addresses.
+    key, other, commit = "a1" * 20, "B2" * 20, "c3" * 20
+    messages = [
+        f"Access: {key}, IP: 10.1.2.3, Remaining: 5", f"again {key} and {commit}", f"for key {other}: wait", f"({other}) {other}x x{key}",
+        f"NoAccess: short1, for key two2  {commit}", f"Access: {key} twice {key} and {other}", "IP: 1.2.3.4. IP: x", "  Access: ", "", f"for key  {commit}", f"é{key}é",
+    ]
+    logs = spark.createDataFrame([(k, m) for k, m in enumerate([*messages, None])], "k int, operation_part string")
+    for salt in ("", "pepper"):
+        found = {r.k: r.operation_part for r in shareable(logs, salt=salt).collect()}
+        assert found == dict(enumerate([*cleaned(messages, salt), None]))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_shareable_log(spark, folder):
+    rows = jobs.crawl_logs(spark, data_dir(folder)).collect()
+    expected = Counter((*r[:4], m) for r, m in zip(rows, cleaned([r.operation_part for r in rows])))
+    assert Counter(map(tuple, jobs.shareable_log(spark, data_dir(folder)).collect())) == expected
