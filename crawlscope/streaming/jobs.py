@@ -18,7 +18,8 @@ from crawlscope.config import new_work_dir
 from crawlscope.plans.post_reports import DEFAULT_CAPACITY, encode_points, kept_posts, surprise_series
 from crawlscope.sources.posts import read_posts, stream_posts
 from crawlscope.config import table_path
-from crawlscope.streaming import channel, live_channel, log_ingest, post_monitor
+from crawlscope.streaming import channel, daily_totals, live_channel, log_ingest, post_monitor
+from crawlscope.streaming import recent_skew as skew
 from crawlscope.streaming.sinks import run_available
 
 DEFAULT_CHANNEL = "skew-monitor"
@@ -104,3 +105,18 @@ def live_metrics_channel(
     )
     run_available(query)
     return live_channel.decoded(live_channel.read_live_channel(spark, f"{work}/channel"))
+
+
+def live_crawl_totals(spark: SparkSession, data_dir: str, max_files: int | None = None, work: str | None = None) -> DataFrame:
+    """Keep daily totals of the crawler log while its files land; returns the stored totals."""
+    work = work or new_work_dir(spark, "daily-totals")
+    lines = log_ingest.stream_crawl_log(spark, data_dir, "crawl_log*.parquet", max_files)
+    run_available(daily_totals.start_daily_totals(lines, f"{work}/totals", f"{work}/checkpoint"))
+    return daily_totals.read_daily_totals(spark, f"{work}/totals")
+
+
+def recent_skew(spark: SparkSession, data_dir: str, max_files: int | None = None, work: str | None = None) -> DataFrame:
+    """Publish the author skew of the last hour every five minutes; returns the last point of every window."""
+    work = work or new_work_dir(spark, "recent-skew")
+    run_available(skew.start_recent_skew(_posts(spark, data_dir, max_files), f"{work}/counts", f"{work}/points", f"{work}/checkpoint"))
+    return skew.read_recent_skew(spark, f"{work}/points")
