@@ -9,8 +9,7 @@ KEY_LENGTH = 40
 _NAMED_KEY = "(?<=Access: |for key )[A-Za-z0-9]+"
 _LONG_WORD = f"(?<![A-Za-z0-9])[A-Za-z0-9]{{{KEY_LENGTH}}}(?![A-Za-z0-9])"
 _ADDRESS = "(?<=IP: )[0-9.]+"
-# Between a character that can be in a word and one that can't.
-_WORD_EDGE = "(?<=[A-Za-z0-9])(?![A-Za-z0-9])|(?<![A-Za-z0-9])(?=[A-Za-z0-9])"
+_MARKS = ("Access: ", "for key ")
 
 
 def pseudonym(key: Column, salt: str = "") -> Column:
@@ -20,18 +19,21 @@ def pseudonym(key: Column, salt: str = "") -> Column:
 
 def _rewritten(message: Column, keys: Column, salt: str) -> Column:
     """``message`` with pseudonyms for the words after 'Access: ' and 'for key ' and for all words in ``keys``."""
+    blanked = F.regexp_replace(message, _ADDRESS, "0.0.0.0")
+    suspect = f"{_NAMED_KEY}|{_LONG_WORD}"
 
-    def named(pieces: Column, i: Column) -> Column:
-        before = [F.coalesce(F.get(pieces, i - k), F.lit("")) for k in range(5)]
-        access = (before[1] == ": ") & before[2].endswith("Access")
-        return access | ((before[1] == " ") & (before[2] == "key") & (before[3] == " ") & before[4].endswith("for"))
+    def replaced(words: Column) -> Column:
+        def piece(gap: Column, i: Column) -> Column:
+            word = F.get(words, i)
+            # The word before may be the first part of a mark.
+            before = F.concat(F.coalesce(F.get(words, i - 1), F.lit("")), gap)
+            secret = before.endswith(_MARKS[0]) | before.endswith(_MARKS[1]) | F.array_contains(keys, word)
+            return F.concat(gap, F.coalesce(F.when(secret, pseudonym(word, salt)).otherwise(word), F.lit("")))
 
-    def replaced(pieces: Column) -> Column:
-        secret = lambda word, i: word.rlike("^[A-Za-z0-9]") & (named(pieces, i) | F.array_contains(keys, word))
-        return F.array_join(F.transform(pieces, lambda word, i: F.when(secret(word, i), pseudonym(word, salt)).otherwise(word)), "")
+        return F.array_join(F.transform(F.split(blanked, suspect), piece), "")
 
-    blanked = F.regexp_replace(message, _ADDRESS, "0.0.0.0")
-    return F.transform(F.array(F.split(blanked, _WORD_EDGE)), replaced)[0]
+    # The array of one element gives the words a name, so they are looked for once.
+    return F.transform(F.array(F.regexp_extract_all(blanked, F.lit(suspect), F.lit(0))), replaced)[0]
 
 
 def shareable(logs: DataFrame, message: str = "operation_part", salt: str = "") -> DataFrame:

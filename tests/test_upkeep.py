@@ -172,7 +172,7 @@ def test_shareable_messages(spark):
     key, other, commit = "a1" * 20, "B2" * 20, "c3" * 20
     messages = [
         f"Access: {key}, IP: 10.1.2.3, Remaining: 5", f"again {key} and {commit}", f"for key {other}: wait", f"({other}) {other}x x{key}",
-        f"NoAccess: short1, for key two2  {commit}", f"Access: {key} twice {key} and {other}", "IP: 1.2.3.4. IP: x", "  Access: ", "", f"for key  {commit}", f"é{key}é",
+        f"NoAccess: short1, for key two2  {commit}", f"Access: {key} twice {key} and {other}", "IP: 1.2.3.4. IP: x", "  Access: ", "", "for key Access: k1 Access: for key k2, for key for key k3", f"for key  {commit}", f"é{key}é",
     ]
     logs = spark.createDataFrame([(k, m) for k, m in enumerate([*messages, None])], "k int, operation_part string")
     for salt in ("", "pepper"):
