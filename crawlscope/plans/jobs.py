@@ -340,8 +340,8 @@ def shared_cache_savings(spark: SparkSession, data_dir: str, hours: int = 24) ->
 
 
 def message_templates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The kinds of messages that each crawler stage writes."""
-    return U.message_templates(crawl_logs(spark, data_dir))
+    """The kinds of messages that each crawler stage writes; the log is parsed once and stored, since it is read several times."""
+    return U.message_templates(ingest_logs(spark, data_dir))
 
 
 def shareable_log(spark: SparkSession, data_dir: str, salt: str = "", path: str | None = None) -> DataFrame:

@@ -3,6 +3,8 @@ kinds of messages, fork families, monitor delay."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ from crawlscope.operators.families import families
 from crawlscope.plans.log_reports import api_rows, line_time
 from crawlscope.sources.crawl_log import parse_log_lines
 
+# The common words of at most this many stages are sent to every task.
+BUSY_STAGES = 100
+
 
 def refetch_list(logs: DataFrame) -> DataFrame:
     """URLs whose requests all failed since their last success, with number, first and last time of these failures.
@@ -137,20 +142,34 @@ def message_templates(logs: DataFrame) -> DataFrame:
     by '*'.  A word is common if one in a hundred of the stage's rows contain
     it; so a stage has at most a hundred times as many common words as a
     message has on average.
+
+    A busy stage is never brought together in one task: every task gets the
+    common words of the ``BUSY_STAGES`` largest stages.  Each other stage has
+    a smaller share of the rows than one in ``BUSY_STAGES``.
     """
+    stage = F.col("retrieval_stage")
+    largest = logs.groupBy(stage).agg(F.count(F.lit(1)).alias("rows")).orderBy(F.desc("rows")).limit(BUSY_STAGES).collect()
+    if len(largest) < BUSY_STAGES:
+        return _templates(logs, F.broadcast)
+    busy = F.coalesce(stage.isin([r["retrieval_stage"] for r in largest if r["retrieval_stage"] is not None]), F.lit(False))
+    return _templates(logs.filter(busy), F.broadcast).unionByName(_templates(logs.filter(~busy), lambda by_stage: by_stage))
+
+
+def _templates(logs: DataFrame, share: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The templates of ``logs``; ``share`` says how tables with one row a stage reach the tasks."""
     words = F.filter(F.split("operation_part", r"[ \t\r\n]+"), lambda w: w != "")
     rows = logs.select("retrieval_stage", words.alias("words"), line_time("timestamp").alias("at"))
     sizes = logs.groupBy("retrieval_stage").agg(F.count(F.lit(1)).alias("rows"))
     held = rows.select("retrieval_stage", F.explode(F.array_distinct("words")).alias("word"))
     counts = held.groupBy("retrieval_stage", "word").agg(F.count(F.lit(1)).alias("n"))
-    common = counts.join(sizes, "retrieval_stage").filter("n * 100 >= rows").groupBy("retrieval_stage").agg(F.collect_list("word").alias("common"))
+    common = counts.join(share(sizes), "retrieval_stage").filter("n * 100 >= rows").groupBy("retrieval_stage").agg(F.collect_list("word").alias("common"))
 
     def template(masked: Column) -> Column:
         starred = F.transform(masked, lambda w, i: F.when(w.isNotNull(), w).when((i == 0) | F.get(masked, i - 1).isNotNull(), "*"))
         return F.array_join(F.array_compact(starred), " ")
 
     masked = F.transform("words", lambda w: F.when(F.array_contains(F.coalesce("common", F.array().cast("array<string>")), w), w))
-    found = rows.join(common, "retrieval_stage", "left")
+    found = rows.join(share(common), "retrieval_stage", "left")
     # The array of one element gives the masked words a name, so they are computed once.
     found = found.select("retrieval_stage", F.transform(F.array(masked), template)[0].alias("template"), "at")
     return found.groupBy("retrieval_stage", "template").agg(

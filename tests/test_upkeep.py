@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 import pytest
 from landed import data_dir
 from oracle import assert_same
+from pyspark.sql import functions as F
 
 from crawlscope.operators.asof import running_latest
 from crawlscope.operators.families import families
@@ -151,6 +152,28 @@ def test_message_templates(spark, folder):
     assert Counter(map(tuple, jobs.message_templates(spark, data_dir(folder)).collect())) == expected
 
 
+def test_templates_of_a_busy_stage_fill_several_tasks(spark):
+    logs = spark.createDataFrame([("busy", f"w{k % 50} done", "2019-02-01T00:00:00") for k in range(200)], "retrieval_stage string, operation_part string, timestamp string")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = upkeep_reports.message_templates(logs).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert Counter((r.template, r.messages) for r in found) == Counter((f"w{k} done", 4) for k in range(50))
+    assert len({r.task for r in found}) > 1
+
+
+def test_templates_of_many_stages(spark):
+    rows = [(f"s{k}", "a b") for k in range(150)] + [("busy", f"done {k}") for k in range(300)] + [(None, "a b")]
+    logs = spark.createDataFrame(rows, "retrieval_stage string, operation_part string").withColumn("timestamp", F.lit("none"))
+    found = {(r.retrieval_stage, r.template): r.messages for r in upkeep_reports.message_templates(logs).collect()}
+    assert found == {**{(f"s{k}", "a b"): 1 for k in range(150)}, ("busy", "done *"): 300, (None, "*"): 1}
+
+
 def cleaned(messages, salt=""):
     """Brute-force version of the shareable messages."""
     named = r"(?:(?<=Access: )|(?<=for key ))[A-Za-z0-9]+"
