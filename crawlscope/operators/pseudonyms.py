@@ -17,9 +17,14 @@ def pseudonym(key: Column, salt: str = "") -> Column:
     return F.substring(F.sha2(F.concat(F.lit(salt), key), 256), 1, KEY_LENGTH)
 
 
+def _names_key(message: Column) -> Column:
+    """Does ``message`` hold one of the marks before a key?  Most don't, and plain search is quicker than a pattern."""
+    return message.contains(_MARKS[0]) | message.contains(_MARKS[1])
+
+
 def _rewritten(message: Column, keys: Column, salt: str) -> Column:
     """``message`` with pseudonyms for the words after 'Access: ' and 'for key ' and for all words in ``keys``."""
-    blanked = F.regexp_replace(message, _ADDRESS, "0.0.0.0")
+    blanked = F.when(message.contains("IP: "), F.regexp_replace(message, _ADDRESS, "0.0.0.0")).otherwise(message)
     suspect = f"{_NAMED_KEY}|{_LONG_WORD}"
 
     def replaced(words: Column) -> Column:
@@ -33,7 +38,8 @@ def _rewritten(message: Column, keys: Column, salt: str) -> Column:
         return F.array_join(F.transform(F.split(blanked, suspect), piece), "")
 
     # The array of one element gives the words a name, so they are looked for once.
-    return F.transform(F.array(F.regexp_extract_all(blanked, F.lit(suspect), F.lit(0))), replaced)[0]
+    renamed = F.transform(F.array(F.regexp_extract_all(blanked, F.lit(suspect), F.lit(0))), replaced)[0]
+    return F.when(_names_key(message) | (F.size(keys) > 0), renamed).otherwise(blanked)
 
 
 def shareable(logs: DataFrame, message: str = "operation_part", salt: str = "") -> DataFrame:
@@ -45,7 +51,7 @@ def shareable(logs: DataFrame, message: str = "operation_part", salt: str = "")
     such a word take no part in a join.
     """
     text, none = F.col(message), F.array().cast("array<string>")
-    found = F.regexp_extract_all(text, F.lit(_NAMED_KEY), F.lit(0))
+    found = F.when(_names_key(text), F.regexp_extract_all(text, F.lit(_NAMED_KEY), F.lit(0))).otherwise(none)
     keys = logs.select(F.explode(found).alias("__key")).filter(F.length("__key") == KEY_LENGTH).distinct()
     elsewhere = F.array_except(F.regexp_extract_all(text, F.lit(_LONG_WORD), F.lit(0)), found)
     may_hold = F.coalesce(F.size(elsewhere) > 0, F.lit(False))

@@ -345,7 +345,10 @@ def message_templates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shareable_log(spark: SparkSession, data_dir: str, salt: str = "", path: str | None = None) -> DataFrame:
-    """Write a copy of the log without access keys and network addresses, and read it back."""
+    """Write a copy of the log without access keys and network addresses, and read it back.
+
+    The log is parsed once and stored, since it is read several times.
+    """
     path = path or new_work_dir(spark, "shareable-log")
-    shareable(crawl_logs(spark, data_dir), salt=salt).write.parquet(path)
+    shareable(ingest_logs(spark, data_dir), salt=salt).write.parquet(path)
     return spark.read.schema(LOG).parquet(path)

@@ -208,3 +208,13 @@ def test_shareable_log(spark, folder):
     rows = jobs.crawl_logs(spark, data_dir(folder)).collect()
     expected = Counter((*r[:4], m) for r, m in zip(rows, cleaned([r.operation_part for r in rows])))
     assert Counter(map(tuple, jobs.shareable_log(spark, data_dir(folder)).collect())) == expected
+
+
+def test_shareable_log_parses_the_landed_lines_once(spark, monkeypatch, tmp_path):
+    # A made-up key.
+    lines = [("DEBUG, 2019-02-01T00:00:02+00:00, d-1 -- ghtorrent.rb: Access: k1", "f", 1)]
+    spark.createDataFrame(lines, "value string, file_name string, line_no long").write.parquet(str(tmp_path / "crawl_log.parquet"))
+    read = []
+    monkeypatch.setattr(jobs, "shareable", lambda logs, **options: read.append(logs) or shareable(logs, **options))
+    assert [r.operation_part for r in jobs.shareable_log(spark, str(tmp_path)).collect()] == cleaned(["Access: k1"])
+    assert read[0].inputFiles() and not any("crawl_log.parquet" in name for name in read[0].inputFiles())
