@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crawlscope.config import materialize
 from crawlscope.functions.logtext import API_STAGE, access_key, hour_of_day, is_api_row, is_failed, repo_key
 from crawlscope.plans.log_reports import GEOLOCATOR, REPOS_MARK, client_repos, watched_repo_activity
 
@@ -49,18 +50,20 @@ def crawl_report(logs: DataFrame, watchlist: DataFrame, downloader: str = "ghtor
     Plain counts have one row without an item, also if they are 0; a ranking
     has as many rows as it found.  The log is scanned once for its own
     questions, once through the store's filter for the pruned lookup of one
-    downloader, and once for the watchlist.
+    downloader, and once for the watchlist.  Counts and rankings share what
+    each scan found, so it is kept in the checkpoint folder.
     """
     spark = logs.sparkSession
-    answers = _answers(logs, downloader)
+    answers = materialize(_answers(logs, downloader))
     plain = answers.filter(F.col("report").isin(*COUNTS, *DISTINCT))
     plain = plain.groupBy("report").agg(F.when(F.first("report").isin(*COUNTS), F.sum("n")).otherwise(F.count(F.lit(1))).alias("n"))
     pruned = client_repos(logs, downloader).select(F.lit("client_repos_pruned").alias("report"), "n")
-    urls = watched_repo_activity(logs, watchlist)
+    urls = materialize(watched_repo_activity(logs, watchlist))
     pairs = urls.agg(F.sum(F.col("watch_rows") * F.col("api_hits")).alias("n")).select(F.lit("watchlist_hits").alias("report"), "n")
     listed = watchlist.agg(F.count(F.lit(1)).alias("n")).select(F.lit("watchlist_count").alias("report"), "n")
     plain = plain.unionByName(pruned).unionByName(pairs).unionByName(listed)
-    every = spark.createDataFrame([(name,) for name in (*COUNTS, *DISTINCT, "client_repos_pruned", "watchlist_hits", "watchlist_count")], "report string")
+    names = (*COUNTS, *DISTINCT, "client_repos_pruned", "watchlist_hits", "watchlist_count")
+    every = spark.range(1).select(F.explode(F.array(*[F.lit(name) for name in names])).alias("report"))
     single = every.join(plain, "report", "left").select(
         "report", F.lit(1).alias("rank"), F.lit(None).cast("string").alias("item"), F.coalesce("n", F.lit(0)).alias("n")
     )

@@ -46,3 +46,11 @@ def test_report_from_a_collection_and_a_database(spark, expected, tmp_path):
 def test_report_of_nothing(spark):
     found = crawl_report(spark.createDataFrame([], LOG), spark.createDataFrame([], WATCHLIST_TYPED)).collect()
     assert len(found) == 7 and all(r.n == 0 and r.item is None for r in found)
+
+
+def test_report_scans_the_log_once_for_all_counts_and_rankings(spark, tmp_path):
+    rows = [("WARN", "2019-02-01T00:00:02", "d-1", "api_client", "Failed request. URL: https://api.example.test/repos/a/b, Access: k1")]
+    spark.createDataFrame(rows, LOG).write.parquet(str(tmp_path / "log"))
+    found = crawl_report(spark.read.parquet(str(tmp_path / "log")), spark.createDataFrame([], WATCHLIST_TYPED))
+    # What is left is the lookup of one downloader.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Relation [logging_level") == 1
