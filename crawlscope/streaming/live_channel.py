Keep known authors in Spark's own state, without Python (live_metrics_channel)

Symptom: live_metrics_channel took 25 s and 4724 task seconds a GB for 0.03 GB of posts, nearly all of it in Python.
Evidence: One stage ran a pandas function for every author of a batch, 117 of about 125 task seconds; Python CPU was 3725 s a GB, JVM CPU 301, GC 8.
Fix: Streaming deduplication by author now tells who is new, from the same scan and shuffle that bring the posts; numbering and messages are as before. A stream begun with the earlier version can't resume from its checkpoint and needs a new one.
Effect: at 1 GB of input CPU 1701 -> 408 s, shuffle 0.22 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 8869 -> 877 s, shuffle 1.30 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.53 GB, longest task 54 -> 19 s, peak JVM execution memory of a task 84 -> 76 MB; with hot keys, at 1 GB of input CPU 1702 -> 419 s, shuffle 0.22 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -8,13 +8,9 @@ number, and a batch that runs again replaces its own messages.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from crawlscope.config import materialize
 from crawlscope.functions.metrics import decode_float, decode_long, metric_fields
@@ -22,17 +18,25 @@ from crawlscope.operators.sequence import FIRST_COPY, with_positions
 from crawlscope.plans.post_reports import ARRIVAL_ORDER, DEFAULT_CAPACITY, kept_posts
 from crawlscope.streaming.sinks import BATCH, read_batch, read_batches, write_batch
 
-_MARKED = "user_id string, received_at timestamp, post_id long, known boolean"
 _TOTALS = "events BIGINT, authors BIGINT"
 _MESSAGES = f"stream_count BIGINT, message STRING, {BATCH} BIGINT"
 
 
-def _mark_known(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _with_newcomers(kept: DataFrame) -> DataFrame:
+    """Every kept post, and one more row, a ``newcomer``, for each author whom the stream has not had before.
+
+    Both kinds of rows come from one shuffle by author: the arrival is a single
+    column so that their plans are equal up to it.
+    """
+    posts = kept.select("user_id", F.struct(*ARRIVAL_ORDER).alias("arrival")).repartition("user_id")
+    newcomers = posts.dropDuplicates(["user_id"])
+    return posts.withColumn("newcomer", F.lit(False)).unionByName(newcomers.withColumn("newcomer", F.lit(True)))
+
+
+def _mark_known(batch: DataFrame) -> DataFrame:
     """Tell the posts of authors who posted in an earlier batch from those of new ones."""
-    known = state.exists
-    for frame in frames:
-        yield frame[["user_id", "received_at", "post_id"]].assign(known=known)
-    state.update((True,))
+    known = ~F.max("newcomer").over(Window.partitionBy("user_id"))
+    return batch.withColumn("known", known).filter("not newcomer").select("user_id", "arrival.*", "known")
 
 
 def _announce(batch: DataFrame, batch_id: int, channel_path: str, totals_path: str, k: int, with_count: bool) -> None:
@@ -63,10 +67,8 @@ def start_live_channel(
     Above ``k`` authors, ``users`` stays at ``k`` and the surprise number is
     the one that a sample of authors has on average.
     """
-    kept = kept_posts(posts).select("user_id", *ARRIVAL_ORDER)
-    marked = kept.groupBy("user_id").applyInPandasWithState(_mark_known, _MARKED, "seen boolean", "append", GroupStateTimeout.NoTimeout)
-    writer = marked.writeStream.foreachBatch(
-        lambda df, batch_id: _announce(df, batch_id, channel_path, totals_path, k, with_count)
+    writer = _with_newcomers(kept_posts(posts)).writeStream.foreachBatch(
+        lambda df, batch_id: _announce(_mark_known(df), batch_id, channel_path, totals_path, k, with_count)
     ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()

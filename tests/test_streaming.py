@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 import shutil
+from datetime import datetime
 
 import pytest
 from landed import data_dir
+from pyspark.sql import functions as F
 
 from crawlscope.plans import jobs
 from crawlscope.plans import post_reports as P
@@ -151,6 +153,36 @@ def test_live_channel_batch_that_runs_again(spark, tmp_path):
     assert sent == {1: "1.0|1", 2: "6.0|1", 3: "6.0|2", 4: "12.0|2"}
 
 
+def test_live_channel_reads_posts_once_without_python(spark, post_files, tmp_path, capsys):
+    """Whether an author is known is kept by Spark's own state, from the scan and shuffle that bring the posts."""
+    paths = [str(tmp_path / name) for name in ("channel", "totals", "checkpoint")]
+    _land(post_files[:1], str(tmp_path / "landing"))
+    query = live_channel.start_live_channel(stream_posts(spark, str(tmp_path / "landing")), *paths)
+    run_available(query)
+    capsys.readouterr()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "Pandas" not in plan and plan.count("FileScan") == 1
+
+
+def test_live_channel_with_missing_times_and_copies(spark, tmp_path):
+    """Made-up posts: one without time and id, copies of one post, and no author; authors stay known in the next batch."""
+    paths = [str(tmp_path / name) for name in ("channel", "totals", "checkpoint")]
+    landing, text = str(tmp_path / "landing"), "new figures #covid19"
+    day = datetime(2020, 3, 1)
+    deliveries = [
+        [(None, None, "u"), (1, day, "v"), (1, day, "v"), (2, day, None), (3, day, "")],
+        [(4, None, "v"), (None, day, "w"), (5, day, "u")],
+    ]
+    for rows in deliveries:
+        posts = spark.createDataFrame([(*row, text) for row in rows], "post_id LONG, received_at TIMESTAMP, author STRING, text STRING")
+        posts = posts.select("post_id", "received_at", "text", F.struct(F.col("author").alias("id_str")).alias("user"))
+        posts.coalesce(1).write.mode("append").parquet(landing)
+        run_available(live_channel.start_live_channel(stream_posts(spark, landing), *paths, with_count=False))
+    sent = {r.stream_count: r.message for r in live_channel.read_live_channel(spark, paths[0]).collect()}
+    assert sent == {1: "1.0|1", 2: "2.0|2", 3: "6.0|2", 4: "12.0|2", 5: "11.666666666666666|3", 6: "18.0|3"}
+
+
 def test_monitor_state_stays_bounded(spark, tmp_path):
     state, points = str(tmp_path / "state"), str(tmp_path / "points")
     for number in range(7):
