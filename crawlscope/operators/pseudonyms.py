Find stray keys in one scan and rewrite all messages in another (shareable_log)

Symptom: shareable_log read 13.1 million rows and shuffled 56 MB to clean 2.2 million log lines.
Evidence: The stored log was scanned four times, for keys, for messages that hold a key elsewhere, for rows with and for rows without long words, and the patterns ran again in each scan.
Fix: One scan groups the words and gives the keys that also stand away from their marks; one more rewrites every message. Messages are joined to such keys only when there are more than 1000 of them.
Effect: at 1 GB of input CPU 883 -> 691 s, shuffle 0.57 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.96 -> 3.25 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 4530 -> 3712 s, shuffle 3.45 -> 0.01 GB, spill 7.91 -> 8.32 GB, read 29.79 -> 19.55 GB, longest task 34 -> 47 s, peak JVM execution memory of a task 973 -> 839 MB; with hot keys, at 1 GB of input CPU 864 -> 689 s, shuffle 0.57 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.96 -> 3.25 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crawlscope.config import materialize
+
 KEY_LENGTH = 40
+#: At most this many keys that stand away from the marks are compared in the scan; more are joined.
+KEYS_IN_SCAN = 1000
 _NAMED_KEY = "(?<=Access: |for key )[A-Za-z0-9]+"
 _LONG_WORD = f"(?<![A-Za-z0-9])[A-Za-z0-9]{{{KEY_LENGTH}}}(?![A-Za-z0-9])"
 _ADDRESS = "(?<=IP: )[0-9.]+"
@@ -42,26 +46,43 @@ def _rewritten(message: Column, keys: Column, salt: str) -> Column:
     return F.when(_names_key(message) | (F.size(keys) > 0), renamed).otherwise(blanked)
 
 
+def _strays(logs: DataFrame, own: Column, long_words: Column) -> DataFrame:
+    """Keys that some messages name after a mark (``own``) and others hold elsewhere, from one scan."""
+    named = F.transform(own, lambda word: F.struct(word.alias("__key"), F.lit(True).alias("named")))
+    other = F.transform(F.array_except(long_words, own), lambda word: F.struct(word.alias("__key"), F.lit(False).alias("named")))
+    words = logs.select(F.inline(F.concat(named, other)))
+    return words.groupBy("__key").agg(F.max("named").alias("key"), F.min("named").alias("only")).filter("key and not only").select("__key")
+
+
+def _join_strays(logs: DataFrame, text: Column, long_words: Column, strays: DataFrame) -> DataFrame:
+    """``logs`` with the ``strays`` that each message holds as ``__strays``; messages without a long word take no part in the join."""
+    may_hold = F.coalesce(F.size(long_words) > 0, F.lit(False))
+    open_rows = logs.filter(may_hold)
+    held = open_rows.select(text.alias("__text"), F.explode(long_words).alias("__key")).join(strays, "__key", "left_semi")
+    held = held.groupBy("__text").agg(F.collect_set("__key").alias("__strays"))
+    joined = open_rows.join(held, text == F.col("__text"), "left").drop("__text")
+    return logs.filter(~may_hold).withColumn("__strays", F.lit(None).cast("array<string>")).unionByName(joined)
+
+
 def shareable(logs: DataFrame, message: str = "operation_part", salt: str = "") -> DataFrame:
     """``logs`` with pseudonyms for access keys and '0.0.0.0' for network addresses in ``message``.
 
     A key is the word after 'Access: ' or 'for key '.  A key of forty
     characters is also replaced where it stands elsewhere, in any row; other
-    words of that length, such as commit hashes, stay.  Messages without
-    such a word take no part in a join.
+    words of that length, such as commit hashes, stay.  One scan finds the keys
+    that stand elsewhere, usually few, and a second one rewrites the messages.
     """
     text, none = F.col(message), F.array().cast("array<string>")
     found = F.when(_names_key(text), F.regexp_extract_all(text, F.lit(_NAMED_KEY), F.lit(0))).otherwise(none)
-    keys = logs.select(F.explode(found).alias("__key")).filter(F.length("__key") == KEY_LENGTH).distinct()
-    elsewhere = F.array_except(F.regexp_extract_all(text, F.lit(_LONG_WORD), F.lit(0)), found)
-    may_hold = F.coalesce(F.size(elsewhere) > 0, F.lit(False))
-    # A key may stand after its marker and again elsewhere in one message: it is in ``found``.
-    own = F.coalesce(F.filter(found, lambda key: F.length(key) == KEY_LENGTH), none)
-
-    plain = logs.filter(~may_hold).withColumn(message, _rewritten(text, own, salt))
-    open_rows = logs.filter(may_hold)
-    hidden = open_rows.select(text.alias("__text"), F.explode(elsewhere).alias("__key")).distinct().join(keys, "__key", "left_semi")
-    hidden = hidden.groupBy("__text").agg(F.collect_set("__key").alias("__keys"))
-    joined = open_rows.join(hidden, text == F.col("__text"), "left")
-    rest = joined.withColumn(message, _rewritten(text, F.concat(own, F.coalesce("__keys", none)), salt))
-    return plain.unionByName(rest.select(*logs.columns))
+    # A key may stand after its marker and again elsewhere in one message.
+    own = F.filter(found, lambda key: F.length(key) == KEY_LENGTH)
+    long_words = F.regexp_extract_all(text, F.lit(_LONG_WORD), F.lit(0))
+
+    strays = materialize(_strays(logs, own, long_words))
+    few = [row[0] for row in strays.limit(KEYS_IN_SCAN + 1).collect()]
+    if len(few) > KEYS_IN_SCAN:
+        rows = _join_strays(logs, text, long_words, strays)
+    else:
+        rows = logs.withColumn("__strays", F.filter(long_words, lambda word: word.isin(few)) if few else none)
+    keys = rows.withColumn("__keys", F.concat(own, F.coalesce("__strays", none)))
+    return keys.withColumn(message, _rewritten(text, F.col("__keys"), salt)).select(*logs.columns)

@@ -13,6 +13,7 @@ from landed import data_dir
 from oracle import assert_same
 from pyspark.sql import functions as F
 
+from crawlscope.operators import pseudonyms
 from crawlscope.operators.asof import running_latest
 from crawlscope.operators.families import families
 from crawlscope.operators.pseudonyms import shareable
@@ -203,6 +204,24 @@ def test_shareable_messages(spark):
         assert found == dict(enumerate([*cleaned(messages, salt), None]))
 
 
+@pytest.mark.parametrize("limit", [0, 1000])
+def test_keys_that_stand_elsewhere_few_or_many(spark, monkeypatch, limit):
+    """Made-up keys, in repeated, empty and missing messages, looked up in the scan or joined."""
+    monkeypatch.setattr(pseudonyms, "KEYS_IN_SCAN", limit)
+    keys, commit = [f"{n:040d}" for n in range(3)], "c3" * 20
+    messages = [f"Access: {keys[0]}", f"for key {keys[1]} {keys[1]}", f"{keys[0]} {keys[1]} {commit}", f"{keys[0]} {keys[1]} {commit}", keys[2], commit, ""]
+    logs = spark.createDataFrame([(m,) for m in [*messages, None, None]], "operation_part string")
+    found = Counter(r.operation_part for r in shareable(logs).collect())
+    assert found == Counter([*cleaned(messages), None, None])
+
+
+def test_shareable_messages_are_rewritten_in_one_scan(spark, tmp_path):
+    # A made-up key.
+    spark.createDataFrame([(f"Access: {'a1' * 20}",), (f"again {'a1' * 20}",)], "operation_part string").write.parquet(str(tmp_path / "log"))
+    plan = shareable(spark.read.parquet(str(tmp_path / "log")))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [operation_part") == 1 and "Join" not in plan
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_shareable_log(spark, folder):
     rows = jobs.crawl_logs(spark, data_dir(folder)).collect()
