@@ -32,7 +32,8 @@ def _answers(logs: DataFrame, downloader: str) -> DataFrame:
         "top_failing_access_keys": ((F.col("retrieval_stage") != GEOLOCATOR) & failed, access_key(message)),
     }
     each = [F.when(holds, F.struct(F.lit(name).alias("report"), item.alias("item"))) for name, (holds, item) in asked.items()]
-    found = logs.select(F.explode(F.array_compact(F.array(*each))).alias("answer")).select("answer.*")
+    # Nulls are dropped after the explode: array_compact would evaluate all of ``each`` without generated code.
+    found = logs.select(F.explode(F.array(*each)).alias("answer")).filter("answer is not null").select("answer.*")
     return found.groupBy("report", "item").agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -8,8 +8,8 @@ from collections import Counter
 import pytest
 from landed import data_dir
 
-from crawlscope.plans import jobs, store_jobs
-from crawlscope.plans.crawl_report import crawl_report
+from crawlscope.plans import jobs, log_reports, store_jobs
+from crawlscope.plans.crawl_report import _answers, crawl_report
 from crawlscope.schemas import LOG, WATCHLIST_TYPED
 from crawlscope.sources import documents, jdbc
 from crawlscope.sources.store import StoredTable
@@ -54,3 +54,22 @@ def test_report_scans_the_log_once_for_all_counts_and_rankings(spark, tmp_path):
     found = crawl_report(spark.read.parquet(str(tmp_path / "log")), spark.createDataFrame([], WATCHLIST_TYPED))
     # What is left is the lookup of one downloader.
     assert found._jdf.queryExecution().optimizedPlan().toString().count("Relation [logging_level") == 1
+
+
+def test_answers_are_found_with_generated_code(spark):
+    plan = _answers(spark.createDataFrame([], LOG), "d-1")._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate explode" in plan and "lambda" not in plan
+
+
+def test_report_over_missing_fields_and_repeated_rows(spark):
+    """Made-up rows, each field missing once, all rows twice."""
+    row = ("WARN", "2019-02-01T00:00:02", "d-1", "api_client", "Failed request. URL: https://api.example.test/repos/a/b?c, Access: k1")
+    rows = [row, *[(*row[:i], None, *row[i + 1:]) for i in range(5)], (None,) * 5] * 2
+    logs, watched = spark.createDataFrame(rows, LOG), spark.createDataFrame([], WATCHLIST_TYPED)
+    found = {}
+    for r in crawl_report(logs, watched, "d-1").collect():
+        found.setdefault(r.report, []).append((r.item, r.n))
+    for report in (log_reports.top_clients, log_reports.top_failing_clients, log_reports.busiest_hour, log_reports.most_warned_repo, log_reports.top_failing_access_keys):
+        assert Counter(found[report.__name__]) == Counter(map(tuple, report(logs).collect())), report.__name__
+    counts = {name: found[name][0][1] for name in ("record_count", "warning_count", "distinct_repos", "client_repos_full_scan", "client_repos_pruned")}
+    assert counts == {"record_count": 14, "warning_count": 10, "distinct_repos": 1, "client_repos_full_scan": 1, "client_repos_pruned": 1}
